@@ -30,7 +30,7 @@ DECODED_FIELDS = [
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """List every file under ``root`` with its bytes, in the listing layout."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "modification_time", "length", "content"))
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
 def classify_paths(listing: DataFrame, classes: DataFrame, root: str) -> DataFrame:
