@@ -120,13 +120,16 @@ def centre_crop(pixels, height, width, size_h: int, size_w: int) -> Column:
         F.raise_error(F.lit(f"image smaller than the {size_h}x{size_w} crop")))
 
 
+def _channel_value(p: Column, c: int):
+    return lambda k: p[k * CHANNELS + c].cast("bigint")
+
+
 def channel_sums(pixels) -> list[Column]:
     """Per channel: (count, sum of v, sum of v^2) of one image as exact integers."""
     p = _c(pixels)
     out = []
     for c in range(CHANNELS):
-        vals = F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / CHANNELS) - 1),
-                           lambda k, c=c: p[k * CHANNELS + c].cast("bigint"))
+        vals = F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / CHANNELS) - 1), _channel_value(p, c))
         out.append((F.size(vals).cast("bigint"),
                     F.aggregate(vals, F.lit(0).cast("bigint"), lambda a, v: a + v),
                     F.aggregate(vals, F.lit(0).cast("bigint"), lambda a, v: a + v * v)))
