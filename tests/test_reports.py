@@ -35,4 +35,6 @@ def test_job_matches_sql(spark, data_root, which, name):
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+    from test_streaming import STREAM_JOBS
+
+    assert set(reference_sql()) <= set(JOBS) | set(STREAM_JOBS)
