@@ -46,11 +46,20 @@ def record_batch(batch_id: int, rows: DataFrame) -> Row:
     return Row(batch_id=batch_id, n=int(r["n"]), first_seq=r["first_seq"], last_seq=r["last_seq"])
 
 
-class _Batcher:
-    def __init__(self, folders: StreamFolders, batch_size: int, callback: Callback):
+class Batcher:
+    """Stages micro-batches, numbers their rows after earlier ones and hands complete logical batches to a
+    callback.  ``order`` orders the rows of one micro-batch; ``prepare`` (optional) turns a micro-batch into
+    the rows to number; ``record_schema`` is the schema of what the callback returns."""
+
+    def __init__(self, folders: StreamFolders, batch_size: int, callback: Callback,
+                 order: list[str] | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 record_schema: T.StructType = RECORD_SCHEMA):
         self.root = folders.sink.rstrip("/")
         self.b = batch_size
         self.callback = callback
+        self.order = order or ["label", "path"]
+        self.prepare = prepare
+        self.record_schema = record_schema
 
     def progress(self, spark: SparkSession, before_step: int) -> tuple[int, int, int]:
         """(last step, next free position, batches delivered) as recorded before ``before_step``."""
@@ -71,7 +80,8 @@ class _Batcher:
             rec = self.callback(k, rows)
             if rec is not None:
                 records.append(rec.asDict() if isinstance(rec, Row) else dict(rec))
-        (spark.createDataFrame([tuple(r.get(f) for f in RECORD_SCHEMA.names) for r in records], RECORD_SCHEMA)
+        names = self.record_schema.names
+        (spark.createDataFrame([tuple(r.get(f) for f in names) for r in records], self.record_schema)
          .write.mode("overwrite").parquet(f"{self.root}/delivered/step={step}"))
 
     def _record(self, spark: SparkSession, step: int, next_seq: int, delivered: int) -> None:
@@ -79,7 +89,9 @@ class _Batcher:
          .write.mode("overwrite").parquet(f"{self.root}/progress/step={step}"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch decodes images; keep it for the emptiness check, the numbering and the staging write.
+        if self.prepare is not None:
+            batch = self.prepare(batch)
+        # Keep the micro-batch for the emptiness check, the numbering and the staging write.
         batch = batch.persist()
         try:
             if not batch.isEmpty():
@@ -91,7 +103,7 @@ class _Batcher:
         spark = batch.sparkSession
         step = 2 * batch_id
         _, next_seq, delivered = self.progress(spark, step)
-        numbered = sequence_within(batch, [], ["label", "path"], seq_col="_pos")
+        numbered = sequence_within(batch, [], self.order, seq_col="_pos")
         seq = F.col("_pos") + F.lit(next_seq)
         staged = (numbered.withColumn("seq", seq)
                   .withColumn("batch_id", F.floor(F.col("seq") / F.lit(self.b)).cast("bigint"))
@@ -104,6 +116,14 @@ class _Batcher:
         self._deliver(spark, step, delivered, complete)
         self._record(spark, step, total, max(delivered, complete))
 
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Everything the callback returned, over all runs into this folder."""
+        try:
+            out = spark.read.parquet(f"{self.root}/delivered")
+        except AnalysisException:
+            return spark.createDataFrame([], self.record_schema)
+        return out.select(*self.record_schema.names)
+
     def flush(self, spark: SparkSession) -> None:
         """Hand over the short remainder once the stream has read everything available."""
         last_step, next_seq, delivered = self.progress(spark, 1 << 62)
@@ -126,13 +146,9 @@ def stream_batches(spark: SparkSession, tables_dir: str, split: str = "train", b
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
     folders = folders_for(spark, "stream_batches", out_dir)
-    batcher = _Batcher(folders, batch_size, callback or record_batch)
+    batcher = Batcher(folders, batch_size, callback or record_batch)
     images = accepted_stream(spark, tables_dir, split, root, max_files_per_trigger).select(*IMAGE_COLUMNS)
     writer = images.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(batcher.handle)
     run_to_end(writer)
     batcher.flush(spark)
-    try:
-        out = spark.read.parquet(f"{folders.sink.rstrip('/')}/delivered")
-    except AnalysisException:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return out.select(*RECORD_SCHEMA.names)
+    return batcher.records(spark)
