@@ -9,6 +9,7 @@ the short remainder last.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +56,12 @@ def produce_wire_batches(spark: SparkSession, tables_dir: str, split: str = "tra
     lines = batch_lines(rows.select("batch_id", "row_in_batch", "_row"))
     sent = (lines.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
             .select(F.col("epoch").cast("int"), "batch_id", "n", "value"))
-    sent.orderBy("epoch", "batch_id").write.mode("overwrite").parquet(f"{target}/batches")
-    written = spark.read.schema(WIRE_BATCH_SCHEMA).parquet(f"{target}/batches")
-    written.orderBy("epoch", "batch_id").select("value").write.mode("overwrite").text(f"{target}/lines")
-    return written
+    # One range sort feeds both writes: part files follow the ranges, so the text files hold the lines in
+    # sending order.
+    ordered_lines = sent.orderBy("epoch", "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered_lines.write.mode("overwrite").parquet(f"{target}/batches")
+        ordered_lines.select("value").write.mode("overwrite").text(f"{target}/lines")
+    finally:
+        ordered_lines.unpersist()
+    return spark.read.schema(WIRE_BATCH_SCHEMA).parquet(f"{target}/batches")
