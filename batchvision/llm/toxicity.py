@@ -78,23 +78,24 @@ class _Windows:
         return sum(map(self.known.__getitem__, words))
 
 
-def fit(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic",
-        order_col: str = "doc_id", rows_per_class: int = 4000) -> ToxicityModel:
-    """Fit dictionaries and thresholds on at most ``rows_per_class`` toxic and as many ordinary texts.
+def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic", rows_per_class: int = 2000) -> ToxicityModel:
+    """Fit dictionaries and thresholds on the texts of at most ``rows_per_class`` toxic and as many ordinary labels.
 
-    The rows are chosen by a hash of ``order_col``.  The toxic dictionary holds the words and word beginnings that
+    The rows are chosen by a hash of the id before any text is read; labels other than 0 and 1 are ignored.  The toxic dictionary holds the words and word beginnings that
     are much more frequent in toxic texts, the ordinary one the usual words of ordinary texts.  The share of toxic
-    texts by number of clear windows, weighted to the classes' sizes in ``labelled``, becomes the score; it never
+    texts by number of clear windows, weighted to the classes' sizes in ``labels``, becomes the score; it never
     falls as that number rises.  Without rows of both classes every text gets the score 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).alias("y"), F.coalesce(text_col, F.lit("")).alias("text"),
-        F.xxhash64(order_col).alias("h"))
-    sizes = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(sizes) < 2:
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("y"))
+    sizes = {r["y"]: r["n"] for r in labels.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chosen = [labels.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for y in (0, 1)]
+    texts = {0: [], 1: []}
+    for r in (docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+              .join(F.broadcast(chosen[0].union(chosen[1])), "id").orderBy("id", "text").toLocalIterator()):
+        texts[r["y"]].append(r["text"].encode())
+    if not texts[0] or not texts[1]:
         return ToxicityModel(b"", b"", 1, 0.0, (0.0,) * (_CLEAR_WINDOWS + 1))
-    texts = {y: [r["text"].encode() for r in
-                 rows.where(F.col("y") == y).orderBy("h", "text").limit(rows_per_class).collect()] for y in (0, 1)}
     n = {y: len(t) for y, t in texts.items()}
     words, parts = Counter(), {0: Counter(), 1: Counter()}
     for y in (0, 1):
