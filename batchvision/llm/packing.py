@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -11,36 +14,111 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.sequence import sequence_within
-from .common import Scratch, byte_slices
+from .common import Scratch, byte_slices, utf8
+from .hashing import BYTE_CODES, Substrings, word_bounds
 
 DIMS, BITS = 4, 8  # of the cube that the curve fills
-_CACHE = 700_000
+_SLOTS = 1 << 22  # of the table of known words; it starts anew when half full
+_IN_WORD = np.array([b not in (32, *range(9, 14)) for b in range(256)])
+_CODES = BYTE_CODES.copy()
+_CODES[65:91] = _CODES[97:123]
+# Letters, and ASCII punctuation after them: tokens do not reach from one to the other.
+_ENDED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]+)")
 
 
 class _WordEncoder:
-    """Encodes texts word by word and remembers each word's ids.
+    """Encodes texts word by word and remembers each word's ids in a hash table of arrays.
 
     The tokenizer drops white space, and no token reaches over it, so a text's ids are those of its words in order.
+    Case does not matter to it either, but for the names of special tokens.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.special = any(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.ids)
-        if len(self.ids) + len(new) > _CACHE:
-            self.ids.clear()
-            new = set().union(*split)
-        new = list(new)
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(_SLOTS, np.uint64)  # 0: free
+        self.first = np.zeros(_SLOTS, np.int64)
+        self.count = np.zeros(_SLOTS, np.int64)
+        self.pool = np.zeros(1 << 20, "<u4")
+        self.pooled = self.words = 0
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key, or of the free place where its search ends."""
+        slots = (keys % np.uint64(_SLOTS)).astype(np.int64)
+        open_ = np.flatnonzero((self.keys[slots] != keys) & (self.keys[slots] != 0))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) % _SLOTS
+            there = self.keys[slots[open_]]
+            open_ = open_[(there != keys[open_]) & (there != 0)]
+        return slots
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of new words: letters with the vocabulary alone, all else with every step of the tokenizer."""
+        out, parts, rest = [], {}, []
+        for word in words:
+            match = _ENDED.fullmatch(word)
+            pieces = match.groups() if match and match[1].lower().isalpha() else (word,)
+            for piece in pieces:
+                if piece not in parts:
+                    low = piece.lower()
+                    if low.isalpha() and "\u03a3" not in piece and is_normalized("NFC", piece):
+                        parts[piece] = [t.id for t in self.tokenizer.model.tokenize(self.split(low)[0][0])]
+                    else:
+                        parts[piece] = None
+                        rest.append(piece)
+            out.append(pieces)
+        for piece, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            parts[piece] = e.ids
+        return [parts[p[0]] if len(p) == 1 else parts[p[0]] + parts[p[1]] for p in out]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids = self._ids(words)
+        count = np.array([len(i) for i in ids])
+        flat = np.array([i for own in ids for i in own], "<u4")
+        while self.pooled + len(flat) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        self.pool[self.pooled:self.pooled + len(flat)] = flat
+        first = self.pooled + np.cumsum(count) - count
+        self.pooled += len(flat)
+        self.words += len(keys)
+        left = np.arange(len(keys))
+        while len(left):  # where several words want one free place, one gets it and the others search on
+            slots, one = np.unique(self._find(keys[left]), return_index=True)
+            got = left[one]
+            self.keys[slots], self.first[slots], self.count[slots] = keys[got], first[got], count[got]
+            left = np.delete(left, one)
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` after it, and the number of ids of each."""
+        if self.words > _SLOTS // 2:
+            self.clear()
+        data, offsets = utf8(column)
+        starts, ends, bounds = word_bounds(data, offsets, _IN_WORD)
+        special = b"<|" in data.tobytes()
+        keys = Substrings(data, BYTE_CODES if special else _CODES).hash(starts, ends)
+        slots = self._find(keys)
+        new = np.flatnonzero(self.keys[slots] != keys)
+        if len(new):
+            new = new[np.unique(keys[new], return_index=True)[1]]
+            raw = data.tobytes()
+            self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new], ends[new])])
+            slots = self._find(keys)
+        count = self.count[slots]
+        ends = np.cumsum(count)
+        flat = self.pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[slots] - ends + count, count)]
+        ends = np.concatenate([[0], ends])[bounds]
+        return np.insert(flat, ends[1:], end_id), np.diff(ends) + 1
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> _WordEncoder:
+    """One encoder for all tasks of a worker process, so that it keeps the words it knows."""
+    return _WordEncoder(tokenizer)
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -83,25 +161,29 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int = 1, t
     """Token ids (with ``end_id`` after them) and the curve key of every document.
 
     A document's vector is the sum of its ids' hashed directions, scaled by the root of its length; equal and
-    nearly equal texts thus have equal or near keys.  Returns id, row, key, n and ids (binary, 32 bits each).
+    nearly equal texts thus have equal or near keys.  Returns id, row, key, n and ids (binary, 16 or 32 bits each).
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
     id_type = docs.schema[id_col].dataType
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder = _WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         directions = _directions(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
+        kind = "<u2" if len(directions) <= 1 << 16 else "<u4"
         for batch in byte_slices(batches, "text"):
-            ids = [x + end for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-            n = np.array([len(x) // 4 for x in ids])
-            flat = np.frombuffer(b"".join(ids), "<u4")
-            sums = np.add.reduceat(directions[flat], np.cumsum(n) - n, axis=0) if len(n) else np.zeros((0, DIMS))
+            if not batch.num_rows:
+                continue
+            flat, n = encoder.encode(batch.column("text"), end_id)
+            sums = np.add.reduceat(directions[flat], np.cumsum(n) - n, axis=0)
             spread = np.tanh(sums / np.sqrt(n)[:, None] / 2)
             key = hilbert_key(np.clip((spread + 1) * (1 << BITS - 1), 0, (1 << BITS) - 1).astype(np.int64))
+            flat = flat.astype(kind)
+            ids = pa.Array.from_buffers(pa.binary(), len(n), [
+                None, pa.py_buffer(np.concatenate([[0], np.cumsum(n) * flat.itemsize]).astype(np.int32)),
+                pa.py_buffer(flat)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("row"), pa.array(key), pa.array(n), pa.array(ids, pa.binary())],
+                [batch.column("id"), batch.column("row"), pa.array(key), pa.array(n), ids],
                 ["id", "row", "key", "n", "ids"])
 
     schema = T.StructType([T.StructField("id", id_type), T.StructField("row", T.LongType()),
@@ -135,13 +217,14 @@ def pack(docs: DataFrame, tokenizer_file: str, *, sequence_tokens: int = 2048, e
             out = []
             ids_of = batch.column("ids")
             for i, (doc, at, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("id", "at", "n")))):
-                ids, start = memoryview(ids_of[i].as_buffer()), 0
+                ids, start = ids_of[i].as_buffer(), 0
+                ids = np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype("<u4")
                 while start < n:
                     sequence, offset = divmod(at + start, sequence_tokens)
                     length = min(n - start, sequence_tokens - offset)
-                    piece = ids[4 * start:4 * (start + length)]
+                    piece = ids[start:start + length]
                     out.append((doc, start, length, zlib.crc32(piece), n, sequence, offset,
-                                np.frombuffer(piece, "<u4") if with_ids else None))
+                                piece if with_ids else None))
                     start += length
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, to) for c, to in zip(zip(*out), types)], names)
