@@ -55,3 +55,21 @@ def byte_slices(batches, text_col: str, limit: int = SLICE_BYTES) -> Iterator[pa
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
+
+
+def whole_groups(batches, column: str) -> Iterator[pa.Table]:
+    """Cut a sorted stream of batches so that rows with equal keys stay together."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(column).to_numpy()
+        last = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1])
+        same = held and held[-1].column(column)[0].as_py() == keys[0] and last == 0
+        if same or not held and last == 0:
+            held.append(batch)
+            continue
+        yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+        held = [batch.slice(last)]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import licenses, packing, sharding, tokens, toxicity
+from . import (jaccard, language_model, licenses, neighbours, packing, repeats, sharding, templates, tokens,
+               toxicity)
 
 
 def tokenizer_path(name: str) -> str:
@@ -54,8 +55,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from two thirds of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    known = docs.select("doc_id", "text").join(labels.where(fold(F.col("doc_id"), 3) != 1), "doc_id")
-    scores = toxicity.score(docs, toxicity.fit(known))
+    scores = toxicity.score(docs, toxicity.fit(docs, labels.where(fold(F.col("doc_id"), 3) != 1)))
     return scores.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", "predicted",
                          "clear_windows")
 
@@ -64,3 +64,31 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens along a Hilbert curve."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
                         with_ids=False)
+
+
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents whose 5-word shingles are linked by a Jaccard similarity of 0.8 or more."""
+    return jaccard.jaccard_classes(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, verbatim or with other numbers, names or units."""
+    return templates.find_benchmark_items(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps after 50-byte strings of earlier documents are removed."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), with_text=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine similarity of 0.9 or more."""
+    return neighbours.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return language_model.score_texts(docs, fold(docs["doc_id"], 5) != 1)
