@@ -13,7 +13,8 @@ from .graph import components
 from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
-PIVOTS = 8  # documents of a region that all its others are compared with in one pass
+PIVOTS = 32  # documents of a region that its others are compared with in one pass; one in the first
+PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 CELLS = 1 << 20  # of the table that tells common shingles from rare ones
 NEEDED_CELLS = 1 << 21  # of the table that tells which sets a pass has to bring
 
@@ -39,12 +40,16 @@ def _sets(batch: pa.RecordBatch, size: int):
 
 
 def _describe(size: int):
-    """Per text its set's key and size; the first text of a slice also tells which shingles are common in it."""
+    """Per text its set's key, size and parts; the first text of a slice also tells which shingles are common in it."""
     def run(batches):
         for batch in byte_slices(batches, "text"):
             sets, n, keys = _sets(batch, size)
+            all_ = np.concatenate([*sets, np.zeros(0, _U)])
+            owner = np.repeat(np.arange(len(sets)), n)
+            parts = np.bincount(owner * PARTS + (all_ >> _U(57)).astype(np.int64), minlength=len(sets) * PARTS)
+            parts = np.minimum(parts, 65535).astype("<u2").reshape(-1, PARTS)
             _, once = np.unique(keys, return_index=True)
-            flat = np.sort(np.concatenate([sets[i] for i in once])) if len(once) else np.zeros(0, _U)
+            flat = np.sort(np.concatenate([*(sets[i] for i in once), np.zeros(0, _U)]))
             first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])) if len(flat) else np.zeros(0, int)
             count = np.diff(np.append(first, len(flat)))
             often = count >= 3
@@ -53,8 +58,9 @@ def _describe(size: int):
                 common[0] = [{"cell": int(c), "n": int(k)} for c, k in
                              zip(flat[first[often]] % _U(CELLS), count[often])]
             kind = pa.list_(pa.struct([("cell", pa.int64()), ("n", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array(keys), pa.array(common, kind)],
-                                             ["id", "n", "set", "common"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(n), pa.array(keys), pa.array([p.tobytes() for p in parts], pa.binary()),
+                 pa.array(common, kind)], ["id", "n", "set", "parts", "common"])
     return run
 
 
@@ -71,16 +77,17 @@ def _regions(size: int, percent: int, rank: np.ndarray):
                     near = len(s) - (len(s) * percent + 99) // 100 + 1
                     order = (s >> _U(6)) | (rank[s % _U(CELLS)] << _U(58))
                     pivots.append(np.partition(order, near - 1)[:near] if near < len(s) else order)
-                    owners.append(np.full(near, key))
+                    owners.append((key, len(s), near))
             if pivots:
+                owner, sizes, near = np.array(owners, np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(pivots).view(np.int64)), pa.array(np.concatenate(owners))],
-                    ["region", "set"])
+                    [pa.array(np.concatenate(pivots).view(np.int64)), pa.array(np.repeat(owner, near)),
+                     pa.array(np.repeat(sizes, near))], ["region", "set", "n"])
     return run
 
 
 def _bring(size: int, needed: np.ndarray):
-    """The shingles of the sets that may be needed, once per task."""
+    """The shingles of the sets that may be needed, once per task, as sorted 40-bit hashes."""
     def run(batches):
         seen = set()
         for batch in byte_slices(batches, "text"):
@@ -88,48 +95,127 @@ def _bring(size: int, needed: np.ndarray):
             take = [i for i in np.flatnonzero(needed[keys.view(_U) % _U(NEEDED_CELLS)] & (n > 0))
                     if keys[i] not in seen and not seen.add(keys[i])]
             if take:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[take]), pa.array([sets[i].view(np.int64) for i in take], pa.list_(pa.int64()))],
-                    ["set", "items"])
+                items = [(sets[i] >> _U(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for i in take]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[take]), pa.array(items)], ["set", "items"])
     return run
 
 
-def _compare_with_pivots(batches):
-    """From members sorted by region, the pairs with each region's first members, and the members left over.
+def _items(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(_U).ravel()
+
+
+def _overlap(batches):
+    """Sizes of the intersection and union of each pair."""
+    for batch in batches:
+        last, one, both, all_ = None, None, [], []
+        for a, own, other in zip(*(batch.column(c).to_pylist() for c in ("a", "own", "other"))):
+            if a != last:
+                last, one = a, _items(own)
+            two = _items(other)
+            same = len(np.intersect1d(one, two, assume_unique=True))
+            both.append(same)
+            all_.append(len(one) + len(two) - same)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()),
+                                          pa.array(all_, pa.int64())], ["a", "b", "both", "all"])
+
+
+def _difference(n: int, percent: int) -> float:
+    """The most shingles in which linked sets of ``n`` shingles together can differ."""
+    return n * (100 - percent) / (100 + percent)
 
-    A pair is (region null, a, b); a member for the next level is (region, set, first pivot).
+
+def _pivot_pairs(batches):
+    """From members sorted by region, pairs of each one with the region's first (region null).
+
+    Regions of three or more also give their members (region, first, member) for the next level.
     """
-    region, pivots, last, waiting = None, [], None, None
+    region = last = None
     for batch in batches:
-        pairs, rest = set(), []
+        rows = []
         for r, s in zip(batch.column("region").to_pylist(), batch.column("set").to_pylist()):
             if r != region:
-                region, pivots, last, waiting = r, [s], s, None
-                continue
-            if s == last:
-                continue
-            last = s
-            pairs.update((p, s) for p in pivots)
-            if len(pivots) < PIVOTS:
-                pivots.append(s)
-            elif waiting is None:
-                waiting = s  # one member more than the pivots: all its pairs are made
-            else:
-                if waiting:
-                    rest.append((r, waiting, pivots[0]))
-                    waiting = 0
-                rest.append((r, s, pivots[0]))
-        rows = [(None, a, b) for a, b in sorted(pairs)] + rest
+                region, pivot, last, found = r, s, s, 0
+            elif s != last:
+                found += 1
+                rows.append((None, pivot, s))
+                if found == 2:
+                    rows.append((r, pivot, last))
+                if found >= 2:
+                    rows.append((r, pivot, s))
+                last = s
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["region", "a", "b"])
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sizes of the intersection and union of each pair (a, b)."""
-    pairs = pairs.join(sets.select(F.col("set").alias("a"), F.col("items").alias("own")), "a")
-    pairs = pairs.join(sets.select(F.col("set").alias("b"), F.col("items").alias("other")), "b")
-    both = F.size(F.array_intersect("own", "other"))
-    return pairs.select("a", "b", both.alias("both"), (F.size("own") + F.size("other") - both).alias("all"))
+def _close_pairs(percent: int):
+    """Pairs (a, b) whose parts do not rule out a link."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64)
+                        for c in ("own", "other"))
+                n = (batch.column("n").to_numpy() + batch.column("m").to_numpy())
+                keep = np.abs(a - b).sum(1) <= _difference(n, percent) + 1e-6
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
+    return run
+
+
+def _divide_regions(percent: int):
+    """Compare the members of each region with its first PIVOTS, and divide the others for the next level.
+
+    Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound it from
+    below.  Pairs of different components that may link go on to the exact comparison (region null).  Members
+    beyond the pivots are put into rings by their distances to the empty set and to the first pivot.  By the
+    triangle inequality, partners lie in the same ring or the next one, and each member also joins the next rings.
+    """
+    step = np.log(100 / percent)
+
+    def run(batches):
+        region = last = None
+        for batch in batches:
+            pairs, rest = set(), []
+            columns = [batch.column(c).to_pylist() for c in ("region", "set", "n", "component", "parts")]
+            for r, s, n, c, parts in zip(*columns):
+                if r != region:
+                    region, last, count = r, None, 0
+                    held, about = np.zeros((PIVOTS, PARTS), np.int64), np.zeros((PIVOTS, 3), np.int64)
+                if s == last:
+                    continue
+                last = s
+                x = np.frombuffer(parts, "<u2").astype(np.int64)
+                apart = np.abs(held[:count] - x).sum(1)
+                near = (apart <= _difference(about[:count, 1] + n, percent) + 1e-6) & (about[:count, 2] != c)
+                pairs.update((int(p), s) for p in about[:count][near, 0])
+                if count < PIVOTS:
+                    held[count], about[count] = x, (s, n, c)
+                    count += 1
+                else:
+                    size = int(np.log(n) / step + 1e-9)
+                    for i in (size, size + 1):
+                        width = _difference(2 * (100 / percent) ** (i + 1), percent) + 1
+                        ring = int(apart[0] / width)
+                        rest += [(hash((r, i, j)), s, n) for j in (ring, ring + 1)]
+            rows = [(None, a, b) for a, b in sorted(pairs)] + rest
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["region", "a", "b"])
+    return run
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int, scratch: Scratch,
+            level: int) -> DataFrame:
+    """The pairs (a, b) whose sets, brought from the texts, are similar enough."""
+    pairs = scratch.table(pairs, f"pairs{level}")
+    cells = (pairs.select(F.explode(F.array("a", "b")).alias("set"))
+             .select(F.col("set").bitwiseAND(F.lit(NEEDED_CELLS - 1)).alias("cell")).distinct().toPandas())
+    needed = np.zeros(NEEDED_CELLS, bool)  # at most NEEDED_CELLS cells
+    needed[cells["cell"].to_numpy(np.int64)] = True
+    sets = scratch.table(texts.mapInArrow(_bring(shingle_words, needed), "set long, items binary")
+                         .groupBy("set").agg(F.first("items").alias("items")), f"items{level}")
+    return (pairs.join(sets.toDF("b", "other"), "b").join(sets.toDF("a", "own"), "a")
+            .select("a", "b", "own", "other").mapInArrow(_overlap, "a long, b long, both long, all long")
+            .where(F.col("both") * 100 >= F.col("all") * percent).select("a", "b"))
 
 
 def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -141,10 +227,10 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     1. Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the region
        of the first of them in one global order (rare ones first).  A partner within the distance lacks at most a
        fixed part of the set, so the set is also put into the regions of so many following shingles.
-    2. In each region, the first documents are pivots: all others are compared with them exactly.
-    3. Where a region still has documents of different components, their distances to its first pivot decide: by
-       the triangle inequality, partners differ there by no more than the link distance.  The region is divided
-       into rings of that width, documents also join the next ring, and the rings go through step 2 again.
+    2. In each region, the first document is a pivot: all others are compared with it exactly.  That links most groups.
+    3. Regions that still have documents of different components go through further pivots, and are divided by
+       the distances to a pivot.  By the triangle inequality, partners differ there by no more than the link
+       distance, so documents near a border also join the next part.  This repeats until no document is left over.
 
     Equal sets are one member throughout, and large groups are compared with their pivots only, so the work grows
     with the members of a group, not with its pairs.  Sets are told apart by 64-bit hashes.
@@ -157,7 +243,7 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     id_type = docs.schema[id_col].dataType
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     described = scratch.table(texts.mapInArrow(_describe(shingle_words), T.StructType([
-        T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
+        T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("set", T.LongType()), T.StructField("parts", T.BinaryType()),
         T.StructField("common", T.ArrayType(T.StructType([T.StructField("cell", T.LongType()),
                                                           T.StructField("n", T.LongType())])))])), "sets")
     common = (described.select(F.inline("common")).groupBy("cell").agg(F.log2(F.sum("n")).cast("long").alias("rank"))
@@ -165,39 +251,42 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     rank = np.zeros(CELLS, _U)
     rank[common["cell"].to_numpy(np.int64)] = common["rank"].to_numpy(np.int64).astype(_U)
 
+    sets = scratch.table(described.where("n > 0").groupBy("set").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("parts").alias("parts")), "distinct")
+
     members = texts.mapInArrow(_regions(shingle_words, percent, rank), "region long, set long")
-    links, sets, level = None, None, 0
+    compared = scratch.table(members.repartition("region").sortWithinPartitions("region", "set")
+                             .mapInArrow(_pivot_pairs, "region long, a long, b long"), "compared0")
+    parts = sets.select("set", "n", "parts")
+    pairs = (compared.where("region is null").select("a", "b").distinct()
+             .join(parts.toDF("a", "n", "own"), "a").join(parts.toDF("b", "m", "other"), "b")
+             .mapInArrow(_close_pairs(percent), "a long, b long"))
+    links = scratch.table(_linked(texts, pairs, shingle_words, percent, scratch, 0), "links0")
+    labels = components(links, scratch, "components0")
+    members = (compared.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("set"))
+               .distinct())
+    level = 0
     while True:
-        compared = scratch.table(members.repartition("region").sortWithinPartitions("region", "set")
-                                 .mapInArrow(_compare_with_pivots, "region long, a long, b long"), f"compared{level}")
+        level += 1
+        named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
+            "component", F.coalesce("component", "set"))
+        mixed = (named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("region"))
+        compared = scratch.table(
+            named.join(mixed, "region").join(parts, "set").repartition("region").sortWithinPartitions("region", "set")
+            .select("region", "set", "n", "component", "parts")
+            .mapInArrow(_divide_regions(percent), "region long, a long, b long"), f"compared{level}")
         pairs = compared.where("region is null").select("a", "b").distinct()
-        if sets is None:  # later levels have no other members
-            cells = (pairs.select(F.explode(F.array("a", "b")).alias("set"))
-                     .select(F.col("set").bitwiseAND(F.lit(NEEDED_CELLS - 1)).alias("cell")).distinct().toPandas())  # at most NEEDED_CELLS rows
-            needed = np.zeros(NEEDED_CELLS, bool)
-            needed[cells["cell"].to_numpy(np.int64)] = True
-            sets = scratch.table(texts.mapInArrow(_bring(shingle_words, needed), "set long, items array<long>")
-                                 .groupBy("set").agg(F.first("items").alias("items")), "items")
-        distances = scratch.table(_distances(pairs, sets), f"distances{level}")
-        near = distances.where(F.col("both") * 100 >= F.col("all") * percent).select("a", "b")
-        links = near if links is None else links.union(near)
-        labels = components(links, scratch, f"components{level}")
-        rest = compared.where("region is not null")
-        if rest.isEmpty():
+        if not pairs.isEmpty():
+            found = scratch.table(_linked(texts, pairs, shingle_words, percent, scratch, level), f"links{level}")
+            if not found.isEmpty():
+                links = links.union(found)
+                labels = components(links, scratch, f"components{level}")
+        members = compared.where("region is not null").select("region", F.col("a").alias("set"))
+        if members.isEmpty():
             break
-        rest = rest.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn(
-            "component", F.coalesce("component", "b"))
-        mixed = (rest.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("region"))
-        width = 1 - percent / 100 + 1e-9
-        ring = F.floor((1 - F.col("both") / F.col("all")) / width)
-        members = (rest.join(mixed, "region").join(distances, ["a", "b"])
-                   .select("region", F.col("b").alias("set"), F.explode(F.array(ring, ring + 1)).alias("ring"))
-                   .select(F.xxhash64("region", "ring").alias("region"), "set"))
-        level += 1
 
-    first = (described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-             .join(labels.withColumnRenamed("node", "set"), "set", "left")
+    first = (sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     smallest = first.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = first.join(smallest, "component").select("set", "component_id")
