@@ -13,7 +13,7 @@ from .common import Scratch, byte_slices, utf8, whole_groups
 from .hashing import Substrings
 
 _U = np.uint64
-GRAM = 20  # bytes of an anchor
+GRAM = 28  # bytes of an anchor; shorter ones are shared by chance
 BUCKET_BYTES = 24 << 20  # of text whose anchors are compared in one group
 FLUSH_BYTES = 32 << 20  # of text whose anchors a task gathers before it sends them
 ID_CELLS = 1 << 21  # of the table that tells which documents may have shared anchors
@@ -79,22 +79,30 @@ def _by_document(keys: np.ndarray, ids: np.ndarray) -> pa.Table:
     return pa.table([pa.array(ids[first]), lists], ["id", "anchors"])
 
 
+def _row(bucket: int, keys: np.ndarray, ids: np.ndarray) -> tuple:
+    """Anchors grouped by document, so that a document's id is sent once."""
+    order = np.argsort(ids, kind="stable")
+    keys, ids = keys[order], ids[order]
+    first = _runs(ids)
+    size = np.diff(np.append(first, len(ids)))
+    return bucket, keys.astype("<u4").tobytes(), ids[first].tobytes(), size.astype("<u4").tobytes()
+
+
 def _send_anchors(length: int, buckets: int):
     """Anchors by bucket.  Each task sends an anchor once; documents that share it in the task are answered there."""
     def flush(held):
         keys, ids, shared = _shared(np.concatenate([k for k, _ in held]), np.concatenate([i for _, i in held]))
-        first = np.zeros(len(keys), bool)
-        first[_runs(keys)] = True
+        once = _runs(keys)
         rows = []
-        bucket = (keys[first] >> _U(32)).astype(np.int64)
-        cuts = _runs(bucket)
-        for a, b in zip(cuts, np.append(cuts[1:], len(bucket))):
-            rows.append((int(bucket[a]), keys[first][a:b].tobytes(), ids[first][a:b].tobytes()))
-        known = np.flatnonzero(shared)
-        for a in range(0, len(known), 1 << 17):
-            part = known[a:a + (1 << 17)]
-            rows.append((-1 - int(keys[part[0]] % _U(1 << 20)), keys[part].tobytes(), ids[part].tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "anchors", "ids"])
+        for part, kind in ((once, 0), (np.flatnonzero(shared), 1)):  # to be compared; known to be shared
+            bucket = (keys[part] >> _U(32)).astype(np.int64)
+            cuts = _runs(bucket)
+            for a, b in zip(cuts, np.append(cuts[1:], len(bucket))):
+                rows.append((*_row(int(bucket[a]), keys[part[a:b]], ids[part[a:b]]), kind))
+        # known anchors need no comparison, so each part is answered by itself
+        salt = [int(r[2][:8].hex(), 16) % 4096 if r[4] else 0 for r in rows]
+        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.array(salt)],
+                                          ["bucket", "anchors", "ids", "sizes", "known", "salt"])
 
     def run(batches):
         held, size = [], 0
@@ -118,9 +126,10 @@ def _send_anchors(length: int, buckets: int):
 
 def _match_anchors(group: pa.Table) -> pa.Table:
     """The anchors of one bucket that stand in several documents, as lists by document."""
-    keys = np.frombuffer(b"".join(group.column("anchors").to_pylist()), _U)
-    ids = np.frombuffer(b"".join(group.column("ids").to_pylist()), np.int64)
-    if group.column("bucket")[0].as_py() >= 0:
+    column = lambda c, kind: np.frombuffer(b"".join(group.column(c).to_pylist()), kind)
+    keys = column("anchors", "<u4").astype(_U) | _U(group.column("bucket")[0].as_py() << 32)
+    ids = np.repeat(column("ids", np.int64), column("sizes", "<u4"))
+    if not group.column("known")[0].as_py():
         keys, ids, shared = _shared(keys, ids)
         keys, ids = keys[shared], ids[shared]
     return _by_document(keys, ids)
@@ -259,7 +268,7 @@ def _keep_rest(batches):
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                   with_text: bool = True) -> DataFrame:
+                   with_text: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts in a document with a smaller id.
 
     1. Each string has an anchor, a short string inside it that its content alone determines.  Anchors are compared
@@ -271,15 +280,18 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     Strings are compared as they stand in the input and never reach over the end of a text.  ``id_col`` must be a
     whole number.  Returns one row per input row: the id, ``n_bytes``, ``n_removed``, ``spans`` (the removed runs as
     start and end bytes), ``kept_sha256`` and, with ``with_text``, ``kept`` (the rest; characters that a cut divides
-    are dropped from it).  A null text counts as empty.  Rows with the same id are not compared with each other;
+    are dropped from it), then the columns of the input named in ``carry``.  A null text counts as empty.  Rows with the same id are not compared with each other, and rows without an id with none;
     other columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    texts = texts.where("id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    shared = (texts.mapInArrow(_send_anchors(length, buckets), "bucket long, anchors binary, ids binary")
-              .groupBy("bucket").applyInArrow(_match_anchors, "id long, anchors array<long>")
+    shared = (texts.mapInArrow(_send_anchors(length, buckets),
+                               "bucket long, anchors binary, ids binary, sizes binary, "
+                               "known long, salt long")
+              .groupBy("bucket", "known", "salt").applyInArrow(_match_anchors, "id long, anchors array<long>")
               .groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
     shared = scratch.table(shared, "shared")
     cells = shared.select(F.col("id").bitwiseAND(F.lit(ID_CELLS - 1)).alias("cell")).distinct().toPandas()
@@ -297,12 +309,15 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     if not with_text:
         changed = changed.drop("kept")
     changed = changed.dropDuplicates(["id", "row"])
-    own = texts.select("id", "row", F.octet_length("text").cast("long").alias("n_bytes"),
-                       F.sha2(F.encode("text", "UTF-8"), 256).alias("own"), *(["text"] if with_text else []))
+    text = F.coalesce(docs[text_col], F.lit(""))
+    own = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("row"),
+                      F.octet_length(text).cast("long").alias("n_bytes"),
+                      F.sha2(F.encode(text, "UTF-8"), 256).alias("own"), *([text.alias("text")] if with_text else []),
+                      F.struct(*[docs[c] for c in carry]).alias("carried") if carry else F.lit(None).alias("carried"))
     out = own.join(changed, ["id", "row"], "left")
     return out.select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("spans", F.array().cast("array<struct<a long, b long>>")).alias("spans"),
         F.coalesce("kept_sha256", "own").alias("kept_sha256"),
-        *([F.coalesce("kept", "text").alias("kept")] if with_text else []))
+        *([F.coalesce("kept", "text").alias("kept")] if with_text else []), *[f"carried.{c}" for c in carry])
