@@ -265,11 +265,11 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     Returns one row per input row: the id, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens that training
     texts have), ``train_tokens``, ``base_score`` (sum of log10 of smoothed exact unigram probabilities) and ``score`` (log10 of
     the model's probability of the text).  Null and empty texts have the end as their only token.  ``id_col`` must be
-    a unique whole number; other columns are ignored; an empty table gives an empty result.
+    a unique whole number, and rows without one are left out; other columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
-                       docs[text_col].alias("text"))
+                       docs[text_col].alias("text")).where("id is not null")
     packs = scratch.table(rows.mapInArrow(_pack, "pack long, ids binary, training binary, lengths binary, "
                                                  "tokens binary, words binary, counts binary"), "packs")
     size = docs.agg(F.sum(F.octet_length(docs[text_col]))).first()[0] or 0

@@ -189,12 +189,12 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
 
     Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that is reachable by links,
     itself included) and ``kept`` (whether that is the vector itself).  Vectors that are null, zero, or hold null or
-    non-finite components are linked with nothing.  ``id_col`` must be a unique whole number; other columns are ignored; an
+    non-finite components are linked with nothing, and so are rows without an id.  ``id_col`` must be a unique whole number; other columns are ignored; an
     empty table gives an empty result.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].alias("v"))
-    units = scratch.table(rows.mapInArrow(_unit_vectors, "id long, v binary").dropDuplicates(["id"]), "vectors")
+    units = scratch.table(rows.where("id is not null").mapInArrow(_unit_vectors, "id long, v binary").dropDuplicates(["id"]), "vectors")
     n = units.count()
     edges, labels, k = None, None, neighbours
     for attempt in range(4):

@@ -224,16 +224,16 @@ def pack(docs: DataFrame, tokenizer_file: str, *, sequence_tokens: int = 2048, e
                     length = min(n - start, sequence_tokens - offset)
                     piece = ids[start:start + length]
                     out.append((doc, start, length, zlib.crc32(piece), n, sequence, offset,
-                                piece if with_ids else None))
+                                piece.astype(np.int32) if with_ids else None))
                     start += length
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, to) for c, to in zip(zip(*out), types)], names)
 
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     types = [pa.int64() if docs.schema[id_col].dataType == T.LongType() else None, *[pa.int64()] * 6,
-             pa.list_(pa.int64())]
+             pa.list_(pa.int32())]
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
                            *[T.StructField(c, T.LongType()) for c in names[1:-1]],
-                           T.StructField("ids", T.ArrayType(T.LongType()))])
+                           T.StructField("ids", T.ArrayType(T.IntegerType()))])
     pieces = encoded.select("id", "row", "n", "ids").join(placed, "row").mapInArrow(cut, schema)
     return pieces if with_ids else pieces.drop("ids")
