@@ -1,9 +1,9 @@
 """Pixel functions as Spark Column expressions over row-major interleaved RGB arrays.
 
-Every function here builds a JVM array expression (``transform``, ``sequence``, element access), so the work
-stays inside whole-stage code generation with no Python in the hot path.  An input array that a lambda indexes
-into must be a plain column (or be bound once with :func:`batchvision.session.bind`); otherwise Catalyst would
-re-evaluate the producing expression for every element.
+Every function here builds an array expression (``transform``, ``sequence``, element access) that the JVM
+evaluates, with no Python in the hot path.  An input array that a lambda indexes into is bound once (see
+:func:`batchvision.session.bind`); otherwise the expression that makes it would run again for every element,
+which makes a chain of steps quadratic.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schema import FLIP_P, NORMALIZE_MEAN, NORMALIZE_STD
+from ..session import bind
 
 CHANNELS = 3
 
@@ -38,13 +39,11 @@ def flip_draw(path, seed: int, epoch: int) -> Column:
 
 def hflip(pixels, width) -> Column:
     """Mirror an interleaved image left to right: out[y, x, c] = in[y, width-1-x, c]."""
-    p = _c(pixels)
     w = _c(width)
 
-    def at(v, i):
-        x = F.floor(i / CHANNELS) % w
-        return p[i + (w - 1 - 2 * x) * CHANNELS]
-    return F.transform(p, at)
+    def mirrored(p):
+        return F.transform(p, lambda v, i: p[i + (w - 1 - 2 * (F.floor(i / CHANNELS) % w)) * CHANNELS])
+    return bind(pixels, mirrored)
 
 
 def random_hflip(pixels, width, draw, p: float = FLIP_P) -> Column:
@@ -71,24 +70,22 @@ def to_hwc(pixels, height, width) -> Column:
 
 def to_chw(pixels, height, width) -> Column:
     """Channel planes: chw[c*H*W + y*W + x] = pixels[(y*W + x)*3 + c]."""
-    p = _c(pixels)
     hw = _c(height) * _c(width)
-    return F.transform(F.sequence(F.lit(0), hw * CHANNELS - 1),
-                       lambda j: p[(j % hw) * CHANNELS + F.floor(j / hw)])
+    return bind(pixels, lambda p: F.transform(F.sequence(F.lit(0), hw * CHANNELS - 1),
+                                              lambda j: p[(j % hw) * CHANNELS + F.floor(j / hw)]))
 
 
 def from_chw(chw, height, width) -> Column:
     """Inverse of :func:`to_chw`: back to interleaved order."""
-    p = _c(chw)
     hw = _c(height) * _c(width)
-    return F.transform(F.sequence(F.lit(0), hw * CHANNELS - 1),
-                       lambda i: p[(i % CHANNELS) * hw + F.floor(i / CHANNELS)])
+    return bind(chw, lambda p: F.transform(F.sequence(F.lit(0), hw * CHANNELS - 1),
+                                           lambda i: p[(i % CHANNELS) * hw + F.floor(i / CHANNELS)]))
 
 
 def plane(pixels, c: int) -> Column:
     """One channel plane in row-major order."""
-    p = _c(pixels)
-    return F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / CHANNELS) - 1), lambda k: p[k * CHANNELS + c])
+    return bind(pixels, lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / CHANNELS) - 1),
+                                              lambda k: p[k * CHANNELS + c]))
 
 
 def to_uint8(values) -> Column:
@@ -99,8 +96,7 @@ def to_uint8(values) -> Column:
 
 def to_bgr_bytes(pixels) -> Column:
     """The image bytes in row-major order with each pixel's channels stored as B, G, R."""
-    p = _c(pixels)
-    bgr = F.transform(p, lambda v, i: p[i - i % CHANNELS + (CHANNELS - 1 - i % CHANNELS)])
+    bgr = bind(pixels, lambda p: F.transform(p, lambda v, i: p[i - i % CHANNELS + (CHANNELS - 1 - i % CHANNELS)]))
     return F.unhex(F.concat_ws("", F.transform(bgr, lambda v: F.lpad(F.hex(v), 2, "0"))))
 
 
@@ -109,14 +105,13 @@ def centre_crop(pixels, height, width, size_h: int, size_w: int) -> Column:
 
     An image smaller than the crop raises an error.
     """
-    p, h, w = _c(pixels), _c(height), _c(width)
-    top = F.floor((h - size_h) / 2)
-    left = F.floor((w - size_w) / 2)
-    row = size_w * CHANNELS
-    out = F.transform(F.sequence(F.lit(0), F.lit(size_h * row - 1)),
-                      lambda i: p[((top + F.floor(i / row)) * w + left + F.floor(i / CHANNELS) % size_w)
-                                  * CHANNELS + i % CHANNELS])
-    return F.when((h >= size_h) & (w >= size_w), out).otherwise(
+    h, w = _c(height), _c(width)
+    top, left = F.floor((h - size_h) / 2), F.floor((w - size_w) / 2)
+
+    def rows(p):
+        return F.flatten(F.transform(F.sequence(top, top + size_h - 1), lambda y: F.slice(
+            p, ((y * w + left) * CHANNELS + 1).cast("int"), size_w * CHANNELS)))
+    return F.when((h >= size_h) & (w >= size_w), bind(pixels, rows)).otherwise(
         F.raise_error(F.lit(f"image smaller than the {size_h}x{size_w} crop")))
 
 

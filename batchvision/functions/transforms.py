@@ -102,10 +102,15 @@ class CentreCrop(ColumnTransform):
                          name="centre_crop")
 
 
+def single_steps(steps: Sequence[Transform]) -> list[Transform]:
+    """The steps of a chain, with those of chains inside it in their place."""
+    return [x for s in steps for x in (single_steps(s.steps) if isinstance(s, Compose) else [s])]
+
+
 def check_chain(steps: Sequence[Transform]) -> None:
     """Raise ``ValueError`` when a step that needs byte pixels follows one that makes real values."""
     real = False
-    for s in steps:
+    for s in single_steps(steps):
         if s.needs_bytes and real:
             raise ValueError(f"{s.name} cannot follow a step that makes real-valued pixels (chain {list(steps)})")
         real = real or s.makes_real

@@ -111,25 +111,22 @@ def summary(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
                           F.col("f1_macro").alias("f1"))
 
 
-def class_labels(classes: DataFrame, max_classes: int = 10_000) -> list[int]:
-    """The class ids of a class table, a small lookup checked against ``max_classes``."""
-    labels = sorted({int(r[0]) for r in classes.select("label").distinct().limit(max_classes + 1).collect()})
-    if len(labels) > max_classes:
-        raise ValueError(f"more than {max_classes} classes")
-    return labels
+def _with_labels(df: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``_labels``, all class ids in order, to every row; the added side is one row."""
+    labels = classes.agg(F.array_sort(F.collect_set(F.col("label").cast("int"))).alias("_labels"))
+    return df.crossJoin(labels)
 
 
-def confusion_grid(cells: DataFrame, group_cols: list[str], labels: list[int]) -> DataFrame:
+def confusion_grid(cells: DataFrame, group_cols: list[str], classes: DataFrame) -> DataFrame:
     """Full K x K confusion matrix per group, zero cells included (rows with a null side are left out)."""
     per = (cells.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
            .groupBy(*group_cols)
            .agg(F.map_from_entries(F.collect_list(F.struct(
                F.struct("label", "prediction"), F.col("n")))).alias("_m")))
     groups = cells.select(*group_cols).distinct()
-    per = groups.join(per, group_cols, "left")
-    lab = F.array(*[F.lit(v) for v in labels])
-    grid = per.select(*group_cols, "_m", F.explode(lab).alias("label"))
-    grid = grid.select(*group_cols, "_m", "label", F.explode(lab).alias("prediction"))
+    per = _with_labels(groups.join(per, group_cols, "left"), classes)
+    grid = per.select(*group_cols, "_m", "_labels", F.explode("_labels").alias("label"))
+    grid = grid.select(*group_cols, "_m", "label", F.explode("_labels").alias("prediction"))
     n = F.coalesce(F.element_at(F.col("_m"), F.struct(F.col("label"), F.col("prediction"))), F.lit(0))
     return grid.select(*group_cols, F.col("label").cast("int"), F.col("prediction").cast("int"),
                        n.cast("bigint").alias("n"))
@@ -137,13 +134,11 @@ def confusion_grid(cells: DataFrame, group_cols: list[str], labels: list[int]) -
 
 def per_class(cells: DataFrame, group_cols: list[str], classes: DataFrame) -> DataFrame:
     """Support, predicted, tp, precision, recall and F1 for every class of ``classes`` in every group."""
-    labels = class_labels(classes)
     valid = cells.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
     per = valid.groupBy(*group_cols).agg(F.collect_list(F.struct("label", "prediction", "n")).alias("_c"))
     groups = cells.select(*group_cols).distinct()
     per = groups.join(per, group_cols, "left").withColumn("_c", F.coalesce("_c", F.array()))
-    lab = F.array(*[F.lit(v) for v in labels])
-    per = per.select(*group_cols, "_c", F.explode(lab).alias("label"))
+    per = _with_labels(per, classes).select(*group_cols, "_c", F.explode("_labels").alias("label"))
     c = F.col("label")
     out = per.select(
         *group_cols, c.cast("int").alias("label"),
@@ -151,7 +146,7 @@ def per_class(cells: DataFrame, group_cols: list[str], classes: DataFrame) -> Da
         _sum_n(F.col("_c"), lambda x: x["prediction"] == c).alias("predicted"),
         _sum_n(F.col("_c"), lambda x: (x["label"] == c) & (x["prediction"] == c)).alias("tp"))
     names = classes.select(F.col("label").cast("int").alias("label"), "class_name")
-    out = out.join(F.broadcast(names), "label", "left")
+    out = out.join(names, "label", "left")
     return out.select(
         *group_cols, "label", "class_name", "support", "predicted", "tp",
         _ratio(F.col("tp"), F.col("predicted")).alias("precision"),

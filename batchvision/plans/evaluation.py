@@ -62,7 +62,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All class-by-class cells, zeros included, per run, checkpoint and split."""
     classes = read_table(spark, tables_dir, "class_list")
     cells = _cells(spark, tables_dir, GROUP)
-    return M.confusion_grid(cells, GROUP, M.class_labels(classes))
+    return M.confusion_grid(cells, GROUP, classes)
 
 
 def _model_names(preds: DataFrame) -> DataFrame:

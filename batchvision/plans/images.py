@@ -6,67 +6,64 @@ Every job here reads the listing, applies the same acceptance rules and decodes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sequence import sequence_within
-from ..schema import SPLITS
+from ..schema import DATASET_ROOT, SPLITS
 from ..session import read_table, work_dir
 from ..sources import image_folder as IF
-from ..sources.image_export import write_png_files
+from ..sources.image_export import read_files, write_png_files
 
 
-def listing_root(listing: DataFrame) -> str:
-    """The dataset root of a listing: the folder that most paths name as the parent of a split folder."""
-    pattern = r"^(.*)/(train|valid|test)/[^/]+/[^/]+$"
-    top = (listing.select(F.regexp_extract("path", pattern, 1).alias("root"))
-           .where(F.col("root") != "")
-           .groupBy("root").count()
-           .orderBy(F.col("count").desc(), F.col("root"))
-           .limit(1).collect())
-    if not top:
-        raise ValueError("the listing holds no <root>/<split>/<class>/<name> paths")
-    return top[0]["root"]
-
-
-def _inputs(spark: SparkSession, tables_dir: str, root: str | None):
-    listing = read_table(spark, tables_dir, "image_files")
-    classes = read_table(spark, tables_dir, "class_list")
-    return listing, classes, root or listing_root(listing)
+def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "image_files"), read_table(spark, tables_dir, "class_list")
 
 
 def ingest_image_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        root: str | None = None) -> DataFrame:
+                        root: str = DATASET_ROOT) -> DataFrame:
     """Write the accepted samples (partitioned by split) and the quarantined rejects, and return the samples.
 
     A rerun into the same ``out_dir`` replaces both tables.
     """
-    listing, classes, root = _inputs(spark, tables_dir, root)
+    listing, classes = _inputs(spark, tables_dir)
     target = out_dir or work_dir(spark, "ingest")
     paths = IF.ingest_image_folder(listing, classes, root, target)
     return IF.read_samples(spark, paths["samples"])
 
 
-def invalid_file_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def invalid_file_report(spark: SparkSession, tables_dir: str, root: str = DATASET_ROOT) -> DataFrame:
     """Every rejected file with the first rule it breaks."""
-    listing, classes, root = _inputs(spark, tables_dir, root)
+    listing, classes = _inputs(spark, tables_dir)
     return IF.rejected_files(listing, classes, root)
 
 
 def accepted(spark: SparkSession, tables_dir: str, split: str | None = None,
-             root: str | None = None) -> DataFrame:
+             root: str = DATASET_ROOT) -> DataFrame:
     """Decoded accepted images, optionally of one split (checked to be a dataset split)."""
     if split is not None:
         IF.check_split(split)
-    listing, classes, root = _inputs(spark, tables_dir, root)
+    listing, classes = _inputs(spark, tables_dir)
     return IF.accepted_images(listing, classes, root, split)
 
 
-def class_balance_by_split(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def accepted_keys(spark: SparkSession, tables_dir: str, split: str, root: str = DATASET_ROOT) -> DataFrame:
+    """path, split, class_name, label and sample_id of one split's accepted images, decoded once.
+
+    The rows are kept on shared storage: sorting them reads them twice, and their files are far larger.
+    """
+    IF.check_split(split)
+    listing, classes = _inputs(spark, tables_dir)
+    keys = IF.accepted_paths(listing, classes, root, split)
+    path = work_dir(spark, "accepted")
+    keys.write.parquet(path)
+    return spark.read.schema(keys.schema).parquet(path)
+
+
+def class_balance_by_split(spark: SparkSession, tables_dir: str, root: str = DATASET_ROOT) -> DataFrame:
     """Accepted images per split and class, zero cells included, with the class's share of its split."""
-    listing, classes, root = _inputs(spark, tables_dir, root)
-    # Only the path rules and decodability matter here; the pixels are dropped right after decoding.
-    counts = (IF.accepted_images(listing, classes, root)
+    listing, classes = _inputs(spark, tables_dir)
+    counts = (IF.accepted_paths(listing, classes, root)
               .groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")))
     splits = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     grid = splits.crossJoin(F.broadcast(classes.select(F.col("label").cast("int"), "class_name")))
@@ -77,11 +74,10 @@ def class_balance_by_split(spark: SparkSession, tables_dir: str, root: str | Non
 
 
 def _split_window():
-    from pyspark.sql import Window
     return Window.partitionBy("split")
 
 
-def select_split(spark: SparkSession, tables_dir: str, split: str = "valid", root: str | None = None) -> DataFrame:
+def select_split(spark: SparkSession, tables_dir: str, split: str = "valid", root: str = DATASET_ROOT) -> DataFrame:
     """The accepted images of one split; a name other than train, valid or test raises ``ValueError``."""
     df = accepted(spark, tables_dir, split, root)
     return df.select("path", "class_name", "label", "sample_id", "height", "width", "pixels")
@@ -92,9 +88,9 @@ def ordered(images: DataFrame) -> DataFrame:
     return sequence_within(images, [], ["label", "path"], seq_col="seq")
 
 
-def order_samples(spark: SparkSession, tables_dir: str, split: str = "train", root: str | None = None) -> DataFrame:
+def order_samples(spark: SparkSession, tables_dir: str, split: str = "train", root: str = DATASET_ROOT) -> DataFrame:
     """One split's images in the order the producer sends them."""
-    images = accepted(spark, tables_dir, split, root).select("path", "label")
+    images = accepted_keys(spark, tables_dir, split, root).select("path", "label")
     return ordered(images).select("path", "label", "seq")
 
 
@@ -108,23 +104,22 @@ def batched(images_with_seq: DataFrame, batch_size: int) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, tables_dir: str, split: str = "train", batch_size: int = 128,
-                   root: str | None = None) -> DataFrame:
+                   root: str = DATASET_ROOT) -> DataFrame:
     """One split's ordered images cut into consecutive batches of ``batch_size``."""
-    images = accepted(spark, tables_dir, split, root).select("path", "label")
+    images = accepted_keys(spark, tables_dir, split, root).select("path", "label")
     return batched(ordered(images), batch_size).select("path", "seq", "batch_id", "row_in_batch")
 
 
-def export_images(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                  root: str | None = None) -> DataFrame:
+def export_images(spark: SparkSession, tables_dir: str, out_root: str = DATASET_ROOT,
+                  root: str = DATASET_ROOT) -> DataFrame:
     """Write every accepted image as an RGB PNG under ``out_root`` and return the re-scanned files."""
-    listing, classes, root = _inputs(spark, tables_dir, root)
+    listing, classes = _inputs(spark, tables_dir)
     images = IF.accepted_images(listing, classes, root)
     target = out_root or work_dir(spark, "export")
     rel = F.concat_ws("/", "split", "class_name", F.element_at(F.split("path", "/"), -1))
     written = write_png_files(images.select(rel.alias("rel_path"), "height", "width", "pixels"), target)
-    written.count()
-    rescanned = IF.decode_images(IF.read_folder(spark, target).select("path", "content"))
-    prefix = target.rstrip("/") + "/"
-    rel_path = F.expr(f"substring(path, instr(path, '{prefix.split(':', 1)[-1]}') + "
-                      f"{len(prefix.split(':', 1)[-1])})")
-    return rescanned.select(rel_path.alias("rel_path"), "height", "width", "pixels")
+    # the list of written files is kept, so that reading back cannot miss a name that folder scans hide
+    listed = f"{work_dir(spark, 'export-list')}"
+    written.write.parquet(listed)
+    files = read_files(spark.read.schema(written.schema).parquet(listed), target)
+    return IF.decode_images(files).select("rel_path", "height", "width", "pixels")

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_dir, work_dir
-from .images import accepted, batched, ordered
+from ..session import work_dir
+from .images import accepted, accepted_keys, batched, ordered
 
 WIRE_BATCH_SCHEMA = T.StructType([
     T.StructField("epoch", T.IntegerType()),
@@ -51,11 +51,10 @@ def produce_wire_batches(spark: SparkSession, tables_dir: str, split: str = "tra
     if epochs <= 0:
         raise ValueError("epochs must be positive")
     target = (out_dir or work_dir(spark, "wire_batches")).rstrip("/")
-    checkpoint_dir(spark)
-    # The numbering reads its input in more than one branch; decode each image once into the shared
-    # checkpoint folder instead of once per branch.
-    images = accepted(spark, tables_dir, split).select("path", "label", "pixels").checkpoint(eager=True)
-    rows = batched(ordered(images), batch_size).withColumn("_row", row_json())
+    # only paths and labels are sorted; the pixels join their places
+    places = batched(ordered(accepted_keys(spark, tables_dir, split).select("path", "label")), batch_size)
+    images = accepted(spark, tables_dir, split).select("path", "label", row_json().alias("_row"))
+    rows = images.join(places.drop("label"), "path")
     lines = batch_lines(rows.select("batch_id", "row_in_batch", "_row"))
     sent = (lines.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
             .select(F.col("epoch").cast("int"), "batch_id", "n", "value"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import pixels as P
 from ..functions import transforms as TR
 from ..schema import FLIP_P
+from ..session import bind
 from .images import accepted
 
 
@@ -85,13 +86,18 @@ def channel_stats(spark: SparkSession, tables_dir: str, split: str = "train") ->
 def augmented_channel_means(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 0) -> DataFrame:
     """Per training class and channel after the default chain: value count, mean value and mean value * x."""
     df = TR.default_chain(seed, epoch).apply(accepted(spark, tables_dir, "train"))
-    three = F.lit(3)
-    per = df.select("label", F.posexplode(F.transform(
-        "pixels", lambda v, i: F.struct(v.alias("v"), (F.floor(i / three) % F.col("width")).alias("x"))))
-                    .alias("i", "e"))
-    out = per.groupBy("label", (F.col("i") % three).cast("int").alias("channel")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("e.v").alias("avg_v"), F.avg(F.col("e.v") * F.col("e.x")).alias("avg_vx"))
-    return out.select("label", "channel", "n", "avg_v", "avg_vx")
+    # two sums per image and channel, so that three rows per image are grouped
+    def sums(c: int):
+        plane = F.col(f"plane{c}")
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+        return F.struct(F.lit(c).alias("channel"), F.size(plane).alias("n"), total(plane).alias("v"),
+                        total(F.transform(plane, lambda v, i: v * (i % F.col("width")))).alias("vx"))
+    planes = bind("pixels", lambda p: F.struct(*[P.plane(p, c).alias(f"plane{c}") for c in range(3)]))
+    per = df.select("label", "width", F.explode(F.array(planes)).alias("p")).select("label", "width", "p.*")
+    per = per.select("label", F.inline(F.array(*[sums(c) for c in range(3)])))
+    n = F.sum("n")
+    return per.groupBy("label", "channel").agg(n.alias("n"), (F.sum("v") / n).alias("avg_v"),
+                                               (F.sum("vx") / n).alias("avg_vx"))
 
 
 def custom_transform(spark: SparkSession, tables_dir: str, size: int = 24) -> DataFrame:

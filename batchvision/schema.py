@@ -9,6 +9,9 @@ CLASS_NAMES = (
     "airplane", "automobile", "bird", "cat", "deer", "dog", "frog", "horse", "ship", "truck",
 )
 
+# The folder that holds the split folders of the image dataset.
+DATASET_ROOT = "file:/datasets/tenclass-32"
+
 # The three dataset splits a class folder may sit in.
 SPLITS = ("train", "valid", "test")
 

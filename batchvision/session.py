@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, table reading and size-checked broadcast joins."""
+"""Session helpers: the shared work folder, table reading and expressions that are evaluated once."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from .schema import TABLE_SCHEMAS
 
-# A side of a join is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir``.
@@ -65,20 +62,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only after counting it under ``max_rows``.
-
-    Beyond the limit the join is left to the planner (a shuffle join).
-    """
-    if small.isStreaming:
-        return big.join(small, on, how)
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import SPLITS
-from ..session import join_small
 from . import png
 from .arrow_util import list_array
 
@@ -47,7 +46,7 @@ def classify_paths(listing: DataFrame, classes: DataFrame, root: str) -> DataFra
           .withColumn("split", F.when(F.col("_loc_ok"), F.col("_parts")[0]))
           .withColumn("class_name", F.when(F.col("_loc_ok"), F.col("_parts")[1])))
     cls = classes.select(F.col("class_name").alias("_cls"), F.col("label").cast("int").alias("label"))
-    df = join_small(df, cls, df["class_name"] == cls["_cls"], "left")
+    df = df.join(cls, df["class_name"] == cls["_cls"], "left")
     stem = F.regexp_replace(F.col("_name"), r"\.png$", "")
     sample_id = F.when(F.col("_name").endswith(".png") & stem.rlike(r"^[0-9]+$"),
                        F.expr("try_cast(regexp_replace(_name, '\\\\.png$', '') AS BIGINT)"))
@@ -91,6 +90,24 @@ def decode_images(df: DataFrame) -> DataFrame:
     return df.mapInArrow(_decode_batches, _decoded_schema(df))
 
 
+def _decodable(batches):
+    for rb in batches:
+        for start in range(0, rb.num_rows, 256):
+            part = rb.slice(start, 256)
+            decoded = png.decode_many(part.column("content").to_pylist())
+            good = part.filter(pa.array([d is not None for d in decoded]))
+            yield good.select([n for n in good.schema.names if n != "content"])
+
+
+def accepted_paths(listing: DataFrame, classes: DataFrame, root: str, split: str | None = None) -> DataFrame:
+    """path, split, class_name, label and sample_id of the accepted files; their pixels stay in the workers."""
+    df = classify_paths(listing.select("path", "length", "content"), classes, root).where("reason is null")
+    if split is not None:
+        df = df.where(F.col("split") == split)
+    df = df.select("path", "split", "class_name", "label", "sample_id", "content")
+    return df.mapInArrow(_decodable, df.drop("content").schema)
+
+
 def scan_image_folder(listing: DataFrame, classes: DataFrame, root: str) -> DataFrame:
     """Every listed file with its decoded image and the first reason it is rejected (null when accepted).
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.sequence import sequence_within
+from ..schema import DATASET_ROOT
 from .images import IMAGE_COLUMNS, accepted_stream
 from .runner import StreamFolders, folders_for, run_to_end
 
@@ -72,17 +73,28 @@ class Batcher:
             return -1, 0, 0
         return int(last[0]["step"]), int(last[0]["next_seq"]), int(last[0]["delivered"])
 
-    def _deliver(self, spark: SparkSession, step: int, first: int, upto: int) -> None:
-        records = []
+    def _deliver(self, spark: SparkSession, first: int, upto: int) -> None:
+        """Hand over the batches from ``first`` on; each is recorded before the next, so a restart repeats none."""
+        done = {r["batch"] for r in self._delivered(spark).where(F.col("batch") >= first).select("batch").collect()}
         staged = spark.read.parquet(f"{self.root}/staged")
-        for k in range(first, upto):
-            rows = staged.where(F.col("batch_id") == F.lit(k)).drop("trigger")
-            rec = self.callback(k, rows)
-            if rec is not None:
-                records.append(rec.asDict() if isinstance(rec, Row) else dict(rec))
         names = self.record_schema.names
-        (spark.createDataFrame([tuple(r.get(f) for f in names) for r in records], self.record_schema)
-         .write.mode("overwrite").parquet(f"{self.root}/delivered/step={step}"))
+        for k in range(first, upto):
+            if k in done:
+                continue
+            rec = self.callback(k, staged.where(F.col("batch_id") == F.lit(k)).drop("trigger"))
+            rec = rec.asDict() if isinstance(rec, Row) else rec
+            rows = [] if rec is None else [tuple(rec.get(f) for f in names)]
+            (spark.createDataFrame(rows, self.record_schema).withColumn("recorded", F.lit(True))
+             .unionByName(spark.createDataFrame([(False,)], "recorded boolean"), allowMissingColumns=True)
+             .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/delivered/batch={k}"))
+
+    def _delivered(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.parquet(f"{self.root}/delivered")
+        except AnalysisException:
+            return spark.createDataFrame([], T.StructType([*self.record_schema.fields,
+                                                           T.StructField("recorded", T.BooleanType()),
+                                                           T.StructField("batch", T.IntegerType())]))
 
     def _record(self, spark: SparkSession, step: int, next_seq: int, delivered: int) -> None:
         (spark.createDataFrame([(next_seq, delivered)], PROGRESS_SCHEMA)
@@ -113,16 +125,12 @@ class Batcher:
         added = spark.read.parquet(f"{self.root}/staged/trigger={batch_id}").count()
         total = next_seq + added
         complete = total // self.b
-        self._deliver(spark, step, delivered, complete)
+        self._deliver(spark, delivered, complete)
         self._record(spark, step, total, max(delivered, complete))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """Everything the callback returned, over all runs into this folder."""
-        try:
-            out = spark.read.parquet(f"{self.root}/delivered")
-        except AnalysisException:
-            return spark.createDataFrame([], self.record_schema)
-        return out.select(*self.record_schema.names)
+        return self._delivered(spark).where("recorded").select(*self.record_schema.names)
 
     def flush(self, spark: SparkSession) -> None:
         """Hand over the short remainder once the stream has read everything available."""
@@ -130,12 +138,12 @@ class Batcher:
         if last_step < 0 or next_seq <= delivered * self.b:
             return
         step = last_step + 1
-        self._deliver(spark, step, delivered, delivered + 1)
+        self._deliver(spark, delivered, delivered + 1)
         self._record(spark, step, (delivered + 1) * self.b, delivered + 1)
 
 
 def stream_batches(spark: SparkSession, tables_dir: str, split: str = "train", batch_size: int = 128,
-                   callback: Callback | None = None, out_dir: str | None = None, root: str | None = None,
+                   callback: Callback | None = None, out_dir: str | None = None, root: str = DATASET_ROOT,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a split's accepted images and call ``callback(batch_id, rows)`` once per logical batch.
 

@@ -93,4 +93,4 @@ def stream_confusion_matrix(spark: SparkSession, tables_dir: str, out_dir: str |
     folders = folders_for(spark, "stream_confusion_matrix", out_dir)
     cells = maintain_cells(spark, tables_dir, folders, max_files_per_trigger)
     classes = read_table(spark, tables_dir, "class_list")
-    return M.confusion_grid(_group_cells(cells), GROUP, M.class_labels(classes))
+    return M.confusion_grid(_group_cells(cells), GROUP, classes)

@@ -203,3 +203,18 @@ def test_wire_batches_round_trip(spark, odd, scratch):
     text = sorted(os.listdir(f"{scratch}/lines"))
     texts = [ln for f in text if f.startswith("part-") for ln in open(f"{scratch}/lines/{f}").read().splitlines()]
     assert [json.loads(t) for t in texts] == [json.loads(r.value) for r in rows]
+
+
+def test_earlier_copy_in_a_later_trigger_counts(spark, tmp_path):
+    # made-up wire lines for the test: a line, the same line again with an earlier time, and text after an object
+    from datetime import datetime
+    row = {f"feature{i}": 0 for i in range(W.FEATURES)} | {"label": 1}
+    line = json.dumps({"0": row})
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for second, values in ((5, [line]), (1, [line, line + " trailing", line + line])):
+        spark.createDataFrame([(datetime(2024, 1, 1, 0, 0, second), "s", v) for v in values],
+                              "received_at timestamp, sender string, value string").write.mode("append").parquet(
+            f"{tables}/wire_lines.parquet")
+        got = SW.consume_wire_stream(spark, tables, out_dir=out).collect()
+    assert [r["received_at"] for r in got] == [datetime(2024, 1, 1, 0, 0, 1)]
+    assert [r["reason"] for r in SW.quarantine(spark, out, "lines").collect()] == ["bad_json", "bad_json"]
