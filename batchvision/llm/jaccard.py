@@ -13,7 +13,7 @@ from .graph import components
 from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
-PIVOTS = 32  # documents of a region that its others are compared with in one pass; one in the first
+PIVOTS = 128  # documents of a region that its others are compared with in one pass; one in the first
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 CELLS = 1 << 20  # of the table that tells common shingles from rare ones
 NEEDED_CELLS = 1 << 21  # of the table that tells which sets a pass has to bring
@@ -203,16 +203,17 @@ def _divide_regions(percent: int):
     return run
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int, scratch: Scratch,
-            level: int) -> DataFrame:
-    """The pairs (a, b) whose sets, brought from the texts, are similar enough."""
-    pairs = scratch.table(pairs, f"pairs{level}")
-    cells = (pairs.select(F.explode(F.array("a", "b")).alias("set"))
-             .select(F.col("set").bitwiseAND(F.lit(NEEDED_CELLS - 1)).alias("cell")).distinct().toPandas())
+def _bring_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles of the wanted sets (and of a few others), from one pass over the texts."""
+    cells = (wanted.select(F.col("set").bitwiseAND(F.lit(NEEDED_CELLS - 1)).alias("cell")).distinct().toPandas())
     needed = np.zeros(NEEDED_CELLS, bool)  # at most NEEDED_CELLS cells
     needed[cells["cell"].to_numpy(np.int64)] = True
-    sets = scratch.table(texts.mapInArrow(_bring(shingle_words, needed), "set long, items binary")
-                         .groupBy("set").agg(F.first("items").alias("items")), f"items{level}")
+    return (texts.mapInArrow(_bring(shingle_words, needed), "set long, items binary")
+            .groupBy("set").agg(F.first("items").alias("items")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
     return (pairs.join(sets.toDF("b", "other"), "b").join(sets.toDF("a", "own"), "a")
             .select("a", "b", "own", "other").mapInArrow(_overlap, "a long, b long, both long, all long")
             .where(F.col("both") * 100 >= F.col("all") * percent).select("a", "b"))
@@ -258,10 +259,14 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     compared = scratch.table(members.repartition("region").sortWithinPartitions("region", "set")
                              .mapInArrow(_pivot_pairs, "region long, a long, b long"), "compared0")
     parts = sets.select("set", "n", "parts")
-    pairs = (compared.where("region is null").select("a", "b").distinct()
-             .join(parts.toDF("a", "n", "own"), "a").join(parts.toDF("b", "m", "other"), "b")
-             .mapInArrow(_close_pairs(percent), "a long, b long"))
-    links = scratch.table(_linked(texts, pairs, shingle_words, percent, scratch, 0), "links0")
+    pairs = scratch.table(
+        compared.where("region is null").select("a", "b").distinct()
+        .join(parts.toDF("a", "n", "own"), "a").join(parts.toDF("b", "m", "other"), "b")
+        .mapInArrow(_close_pairs(percent), "a long, b long"), "pairs0")
+    ends = F.explode(F.array("a", "b")).alias("set")
+    items = scratch.table(_bring_sets(texts, pairs.select(ends), shingle_words), "items0")
+    links = scratch.table(_linked(pairs, items, percent), "links0")
+    scratch.drop("items0")
     labels = components(links, scratch, "components0")
     members = (compared.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("set"))
                .distinct())
@@ -277,12 +282,14 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
             .select("region", "set", "n", "component", "parts")
             .mapInArrow(_divide_regions(percent), "region long, a long, b long"), f"compared{level}")
         pairs = compared.where("region is null").select("a", "b").distinct()
-        if not pairs.isEmpty():
-            found = scratch.table(_linked(texts, pairs, shingle_words, percent, scratch, level), f"links{level}")
-            if not found.isEmpty():
-                links = links.union(found)
-                labels = components(links, scratch, f"components{level}")
         members = compared.where("region is not null").select("region", F.col("a").alias("set"))
+        if level == 1:  # later levels compare only members that are left over here
+            wanted = pairs.select(ends).union(members.select("set"))
+            items = scratch.table(_bring_sets(texts, wanted, shingle_words), "items1")
+        found = scratch.table(_linked(pairs, items, percent), f"links{level}")
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = components(links, scratch, f"components{level}")
         if members.isEmpty():
             break
 
