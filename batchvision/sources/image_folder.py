@@ -99,13 +99,17 @@ def _decodable(batches):
             yield good.select([n for n in good.schema.names if n != "content"])
 
 
+def decodable(df: DataFrame) -> DataFrame:
+    """The rows whose ``content`` decodes, without it."""
+    return df.mapInArrow(_decodable, df.drop("content").schema)
+
+
 def accepted_paths(listing: DataFrame, classes: DataFrame, root: str, split: str | None = None) -> DataFrame:
     """path, split, class_name, label and sample_id of the accepted files; their pixels stay in the workers."""
     df = classify_paths(listing.select("path", "length", "content"), classes, root).where("reason is null")
     if split is not None:
         df = df.where(F.col("split") == split)
-    df = df.select("path", "split", "class_name", "label", "sample_id", "content")
-    return df.mapInArrow(_decodable, df.drop("content").schema)
+    return decodable(df.select("path", "split", "class_name", "label", "sample_id", "content"))
 
 
 def scan_image_folder(listing: DataFrame, classes: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from batchvision.schema import DATASET_ROOT, SPLITS
 from batchvision.session import read_table
 from batchvision.sources import png
 from batchvision.streaming import batches as SB
+from batchvision.streaming.featurize import stream_featurize
 
 
 def png_file(width, height, color, depth, lines, palette=None):
@@ -184,3 +185,15 @@ def test_runs_are_compared(spark, sorted_files):
         assert r["best_tag"] == (min(own)[1] if own else None)
         test = {s["ckpt_tag"]: s["f1"] for s in scores if s["run_id"] == r["run_id"] and s["split"] == "test"}
         assert r["test_f1"] == pytest.approx(test.get(r["best_tag"]))
+
+
+def test_streamed_features_fill_only_what_the_cache_lacks(spark, sorted_files, tmp_path):
+    tables = sorted_files[0]
+    kept = {r["path"]: r["features"] for r in features.join_cached_features(spark, tables).collect()}
+    out = stream_featurize(spark, tables, str(tmp_path)).collect()
+    green = {r["path"]: r["features"] for r in features.pool_mean_8x8(spark, tables).where("split = 'train'").collect()}
+    assert {r["path"]: (r["computed"], r["features"]) for r in out} == {
+        p: (p not in kept, kept.get(p, f)) for p, f in green.items()}
+    assert {r["path"]: r["batch_id"] for r in out} == {
+        r["path"]: r["batch_id"] for r in images.assign_batches(spark, tables).collect()}
+    assert stream_featurize(spark, tables, str(tmp_path)).count() == len(out)
