@@ -13,7 +13,8 @@ from .graph import components
 from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
-PIVOTS = 128  # documents of a region that its others are compared with in one pass; one in the first
+PIVOTS = 128  # documents of a region that its others are compared with in one pass
+FEW = 16  # the same for the first passes, after which most groups are linked
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 CELLS = 1 << 20  # of the table that tells common shingles from rare ones
 NEEDED_CELLS = 1 << 21  # of the table that tells which sets a pass has to bring
@@ -162,13 +163,14 @@ def _close_pairs(percent: int):
     return run
 
 
-def _divide_regions(percent: int):
-    """Compare the members of each region with its first PIVOTS, and divide the others for the next level.
+def _divide_regions(percent: int, pivots: int, divide: bool):
+    """Compare the members of each region with its first ``pivots``; the others are left for the next level.
 
-    Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound it from
-    below.  Pairs of different components that may link go on to the exact comparison (region null).  Members
-    beyond the pivots are put into rings by their distances to the empty set and to the first pivot.  By the
-    triangle inequality, partners lie in the same ring or the next one, and each member also joins the next rings.
+    Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound
+    it from below.  Pairs of different components that may link go on to the exact comparison (region null).
+    Members beyond the pivots stay in their region or, to ``divide`` it, are put into rings by their distances to
+    the empty set and to the first pivot.  By the triangle inequality, partners lie in the same ring or the next one,
+    and each member also joins the next rings.
     """
     step = np.log(100 / percent)
 
@@ -180,7 +182,7 @@ def _divide_regions(percent: int):
             for r, s, n, c, parts in zip(*columns):
                 if r != region:
                     region, last, count = r, None, 0
-                    held, about = np.zeros((PIVOTS, PARTS), np.int64), np.zeros((PIVOTS, 3), np.int64)
+                    held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 3), np.int64)
                 if s == last:
                     continue
                 last = s
@@ -188,9 +190,11 @@ def _divide_regions(percent: int):
                 apart = np.abs(held[:count] - x).sum(1)
                 near = (apart <= _difference(about[:count, 1] + n, percent) + 1e-6) & (about[:count, 2] != c)
                 pairs.update((int(p), s) for p in about[:count][near, 0])
-                if count < PIVOTS:
+                if count < pivots:
                     held[count], about[count] = x, (s, n, c)
                     count += 1
+                elif not divide:
+                    rest.append((r, s, n))
                 else:
                     size = int(np.log(n) / step + 1e-9)
                     for i in (size, size + 1):
@@ -238,13 +242,15 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     Returns one row per input row: the id, ``n_shingles`` and ``component_id`` (the smallest id that is reachable
     by links, itself included).  A text with fewer words than a shingle has them as its only one; a null text or one
-    without words has an empty set and is linked with nothing.  Other columns are ignored; an empty table gives an empty result.
+    without words has an empty set and is linked with nothing.  Other columns are ignored; an empty table gives an
+    empty result.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
     id_type = docs.schema[id_col].dataType
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     described = scratch.table(texts.mapInArrow(_describe(shingle_words), T.StructType([
-        T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("set", T.LongType()), T.StructField("parts", T.BinaryType()),
+        T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
+        T.StructField("parts", T.BinaryType()),
         T.StructField("common", T.ArrayType(T.StructType([T.StructField("cell", T.LongType()),
                                                           T.StructField("n", T.LongType())])))])), "sets")
     common = (described.select(F.inline("common")).groupBy("cell").agg(F.log2(F.sum("n")).cast("long").alias("rank"))
@@ -280,7 +286,8 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         compared = scratch.table(
             named.join(mixed, "region").join(parts, "set").repartition("region").sortWithinPartitions("region", "set")
             .select("region", "set", "n", "component", "parts")
-            .mapInArrow(_divide_regions(percent), "region long, a long, b long"), f"compared{level}")
+            .mapInArrow(_divide_regions(percent, FEW if level == 1 else PIVOTS, level > 1),
+                        "region long, a long, b long"), f"compared{level}")
         pairs = compared.where("region is null").select("a", "b").distinct()
         members = compared.where("region is not null").select("region", F.col("a").alias("set"))
         if level == 1:  # later levels compare only members that are left over here
@@ -298,4 +305,5 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     smallest = first.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = first.join(smallest, "component").select("set", "component_id")
     return described.join(classes, "set", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"))
