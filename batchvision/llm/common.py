@@ -29,6 +29,9 @@ class Scratch:
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.option("compression", "zstd").parquet(path)
+        # Shuffle files of finished steps stay until the driver's memory is cleaned; over a chain of steps they
+        # would add up to several times the input.
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:

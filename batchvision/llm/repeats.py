@@ -13,7 +13,7 @@ from .common import Scratch, byte_slices, utf8, whole_groups
 from .hashing import Substrings
 
 _U = np.uint64
-GRAM = 28  # bytes of an anchor; shorter ones are shared by chance
+GRAM = 20  # bytes of an anchor
 BUCKET_BYTES = 24 << 20  # of text whose anchors are compared in one group
 FLUSH_BYTES = 32 << 20  # of text whose anchors a task gathers before it sends them
 ID_CELLS = 1 << 21  # of the table that tells which documents may have shared anchors
@@ -75,7 +75,8 @@ def _by_document(keys: np.ndarray, ids: np.ndarray) -> pa.Table:
     order = np.lexsort((keys, ids))
     keys, ids = keys[order], ids[order]
     first = _runs(ids)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(keys.view(np.int64)))
+    short = pa.array(keys.astype("<u4").view(np.int32))  # enough to find a document's own anchors again
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), short)
     return pa.table([pa.array(ids[first]), lists], ["id", "anchors"])
 
 
@@ -151,12 +152,13 @@ def _segments(length: int, buckets: int):
             data, offsets = utf8(batch.column("text"))
             text, first, count, anchor = _anchors(data, offsets, length)
             key = _address(anchor, buckets)
+            short = key.astype("<u4").view(np.int32)
             lists = batch.column("anchors")
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             keep = np.zeros(len(text), bool)
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if a < b:
-                    keep[a:b] = np.isin(key[a:b], lists[i].values.to_numpy().view(_U))
+                if a < b and lists[i].is_valid:
+                    keep[a:b] = np.isin(short[a:b], lists[i].values.to_numpy())
             keep = np.flatnonzero(keep)
             if not len(keep):
                 continue
@@ -245,7 +247,9 @@ def _keep_rest(batches):
     """Texts without their removed runs (lists of starts and ends in any order, overlapping or touching)."""
     for batch in byte_slices(batches, "text"):
         out = []
-        for text, runs in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist()):
+        for text, runs, copy in zip(batch.column("text").cast(pa.binary()).to_pylist(),
+                                    *(batch.column(c).to_pylist() for c in ("runs", "copy"))):
+            runs = [{"a": 0, "b": len(text)}] if copy else runs
             text, kept, end, removed, spans = text or b"", [], 0, 0, []
             for a, b in sorted((r["a"], r["b"]) for r in runs or ()):
                 if spans and a <= end:
@@ -291,19 +295,32 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     shared = (texts.mapInArrow(_send_anchors(length, buckets),
                                "bucket long, anchors binary, ids binary, sizes binary, "
                                "known long, salt long")
-              .groupBy("bucket", "known", "salt").applyInArrow(_match_anchors, "id long, anchors array<long>")
+              .groupBy("bucket", "known", "salt").applyInArrow(_match_anchors, "id long, anchors array<int>")
               .groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
-    shared = scratch.table(shared, "shared")
+    # a copy of an earlier text needs no comparison: it goes as a whole
+    texts = texts.withColumn("row", F.xxhash64("text"))
+    same = ["row", "crc", "size"]
+    keyed = texts.select("id", "row", F.crc32(F.encode("text", "UTF-8")).alias("crc"),
+                         F.octet_length("text").alias("size")).where(F.col("size") >= length)
+    first = keyed.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = (keyed.join(first, same).where("id > first").select("id", "row").distinct()
+              .withColumn("copy", F.lit(True)))
+    shared = scratch.table(shared.join(copies, "id", "full"), "shared")
     cells = shared.select(F.col("id").bitwiseAND(F.lit(ID_CELLS - 1)).alias("cell")).distinct().toPandas()
     wanted = np.zeros(ID_CELLS, bool)  # at most ID_CELLS cells
     wanted[cells["cell"].to_numpy(np.int64)] = True
-    texts = texts.withColumn("row", F.xxhash64("text"))
-    affected = scratch.table(texts.mapInArrow(_maybe(wanted), texts.schema).join(shared, "id"), "texts")
-    runs = (affected.mapInArrow(_segments(length, buckets), "anchor long, id long, row long, at long, part binary")
+    copy = F.coalesce(F.col("copy") & (F.col("row") == F.col("copied")), F.lit(False))
+    affected = scratch.table(
+        texts.mapInArrow(_maybe(wanted), texts.schema).join(shared.withColumnRenamed("row", "copied"), "id")
+        .select("id", "text", "row", F.when(~copy, F.col("anchors")).alias("anchors"), copy.alias("copy")), "texts")
+    scratch.drop("shared")
+    runs = (affected.where("anchors is not null").select("id", "text", "row", "anchors")
+            .mapInArrow(_segments(length, buckets), "anchor long, id long, row long, at long, part binary")
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_removed_runs(length), "id long, row long, a long, b long")
             .groupBy("id", "row").agg(F.collect_set(F.struct("a", "b")).alias("runs")))
-    changed = (affected.drop("anchors").join(runs, ["id", "row"]).mapInArrow(
+    runs = scratch.table(runs, "runs")
+    changed = (affected.drop("anchors").join(runs, ["id", "row"], "left").where("copy or runs is not null").mapInArrow(
         _keep_rest, "id long, row long, n_bytes long, n_removed long, spans array<struct<a long, b long>>, "
                     "kept_sha256 string, kept string").drop("n_bytes"))
     if not with_text:
