@@ -125,15 +125,29 @@ def _send_anchors(length: int, buckets: int):
     return run
 
 
-def _match_anchors(group: pa.Table) -> pa.Table:
-    """The anchors of one bucket that stand in several documents, as lists by document."""
-    column = lambda c, kind: np.frombuffer(b"".join(group.column(c).to_pylist()), kind)
-    keys = column("anchors", "<u4").astype(_U) | _U(group.column("bucket")[0].as_py() << 32)
-    ids = np.repeat(column("ids", np.int64), column("sizes", "<u4"))
-    if not group.column("known")[0].as_py():
-        keys, ids, shared = _shared(keys, ids)
-        keys, ids = keys[shared], ids[shared]
-    return _by_document(keys, ids)
+def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors and the document of each, from rows that :func:`_row` has made."""
+    keys, ids, sizes = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind)
+                        for c, kind in (("anchors", "<u4"), ("ids", np.int64), ("sizes", "<u4")))
+    return keys.astype(_U), np.repeat(ids, sizes)
+
+
+def _match_anchors(blocks: int):
+    """The anchors of one bucket that stand in several documents, grouped by blocks of documents."""
+    def run(group: pa.Table) -> pa.Table:
+        keys, ids = _unpack(group)
+        if not group.column("known")[0].as_py():
+            keys, ids, shared = _shared(keys, ids)
+            keys, ids = keys[shared], ids[shared]
+        block = (ids.view(_U) % _U(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        cuts = _runs(block[order])
+        rows = [_row(int(block[order[a]]), keys[order[a:b]], ids[order[a:b]])
+                for a, b in zip(cuts, np.append(cuts[1:], len(block)))]
+        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                        ["block", "anchors", "ids", "sizes"])
+    return run
 
 
 def _maybe(wanted: np.ndarray):
@@ -170,15 +184,17 @@ def _segments(length: int, buckets: int):
             ids = batch.column("id").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key[keep].view(np.int64)), pa.array(ids[text[keep]]),
-                 batch.column("row").take(pa.array(text[keep])), pa.array(first[keep] - offsets[text[keep]]), parts], ["anchor", "id", "row", "at", "part"])
+                 batch.column("row").take(pa.array(text[keep])), pa.array(first[keep] - offsets[text[keep]]), parts],
+                ["anchor", "id", "row", "at", "part"])
     return run
 
 
-def equal_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray,
+                   length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes by their first ``length`` bytes in each group, deep-shallow: (order, first of each equal run).
 
-    The shallow sort orders by group and the first 16 bytes.  Suffixes that agree so far go into blind tries: a trie
-    skips the bytes in which all its members agree, and branches at the next eight bytes in which they differ,
+    The shallow sort orders by group and the first 16 bytes.  Suffixes that agree so far go into blind tries: a
+    trie skips the bytes in which all its members agree, and branches at the next eight bytes in which they differ,
     until the members of every leaf are equal.  All tries grow one level at a time together.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(_U)
@@ -238,7 +254,8 @@ def _removed_runs(length: int):
                 cut = np.concatenate([[True], (np.diff(where) > 1) | (np.diff(owner[where]) != 0)])
                 a, b = where[cut], where[np.append(cut[1:], True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[a]]), table.column("row").combine_chunks().take(pa.array(owner[a])), pa.array(at[owner[a]] + place[a]),
+                    [pa.array(ids[owner[a]]), table.column("row").combine_chunks().take(pa.array(owner[a])),
+                     pa.array(at[owner[a]] + place[a]),
                      pa.array(at[owner[b]] + place[b] + length)], ["id", "row", "a", "b"])
     return run
 
@@ -282,10 +299,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     3. The repeats of each document are joined, and its text is cut.
 
     Strings are compared as they stand in the input and never reach over the end of a text.  ``id_col`` must be a
-    whole number.  Returns one row per input row: the id, ``n_bytes``, ``n_removed``, ``spans`` (the removed runs as
-    start and end bytes), ``kept_sha256`` and, with ``with_text``, ``kept`` (the rest; characters that a cut divides
-    are dropped from it), then the columns of the input named in ``carry``.  A null text counts as empty.  Rows with the same id are not compared with each other, and rows without an id with none;
-    other columns are ignored; an empty table gives an empty result.
+    whole number.  Returns one row per input row: the id, ``n_bytes``, ``n_removed``, ``spans`` (the removed runs
+    as start and end bytes), ``kept_sha256`` and, with ``with_text``, ``kept`` (the rest; characters that a cut
+    divides are dropped from it), then the columns of the input named in ``carry``.  A null text counts as empty.
+    Rows with the same id are not compared with each other, and rows without an id with none; other columns are
+    ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -295,8 +313,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     shared = (texts.mapInArrow(_send_anchors(length, buckets),
                                "bucket long, anchors binary, ids binary, sizes binary, "
                                "known long, salt long")
-              .groupBy("bucket", "known", "salt").applyInArrow(_match_anchors, "id long, anchors array<int>")
-              .groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
+              .groupBy("bucket", "known", "salt")
+              .applyInArrow(_match_anchors(buckets), "block long, anchors binary, ids binary, sizes binary")
+              .groupBy("block").applyInArrow(lambda g: _by_document(*_unpack(g)), "id long, anchors array<int>"))
     # a copy of an earlier text needs no comparison: it goes as a whole
     texts = texts.withColumn("row", F.xxhash64("text"))
     same = ["row", "crc", "size"]
