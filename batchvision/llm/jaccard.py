@@ -13,7 +13,7 @@ from .graph import components
 from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
-PIVOTS = 128  # documents of a region that its others are compared with in one pass
+PIVOTS = 512  # documents of a region that its others are compared with in one pass
 FEW = 16  # the same for the first passes, after which most groups are linked
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 CELLS = 1 << 20  # of the table that tells common shingles from rare ones
@@ -169,20 +169,20 @@ def _divide_regions(percent: int, pivots: int, divide: bool):
     Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound
     it from below.  Pairs of different components that may link go on to the exact comparison (region null).
     Members beyond the pivots stay in their region or, to ``divide`` it, are put into rings by their distances to
-    the empty set and to the first pivot.  By the triangle inequality, partners lie in the same ring or the next one,
-    and each member also joins the next rings.
+    the empty set and to the first pivot.  By the triangle inequality, partners lie in the same ring or the next
+    one, and each member also joins the next rings.
     """
     step = np.log(100 / percent)
 
     def run(batches):
         region = last = None
+        held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 3), np.int64)
         for batch in batches:
             pairs, rest = set(), []
             columns = [batch.column(c).to_pylist() for c in ("region", "set", "n", "component", "parts")]
             for r, s, n, c, parts in zip(*columns):
                 if r != region:
                     region, last, count = r, None, 0
-                    held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 3), np.int64)
                 if s == last:
                     continue
                 last = s
@@ -229,10 +229,11 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     The join works in the metric space of the Jaccard distance and finds every link between different sets:
 
-    1. Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the region
-       of the first of them in one global order (rare ones first).  A partner within the distance lacks at most a
-       fixed part of the set, so the set is also put into the regions of so many following shingles.
-    2. In each region, the first document is a pivot: all others are compared with it exactly.  That links most groups.
+    1.  Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the
+       region of the first of them in one global order (rare ones first).  A partner within the distance lacks at
+       most a fixed part of the set, so the set is also put into the regions of so many following shingles.
+    2.  In each region, the first document is a pivot: all others are compared with it exactly.  That links most
+       groups.
     3. Regions that still have documents of different components go through further pivots, and are divided by
        the distances to a pivot.  By the triangle inequality, partners differ there by no more than the link
        distance, so documents near a border also join the next part.  This repeats until no document is left over.
@@ -241,9 +242,9 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     with the members of a group, not with its pairs.  Sets are told apart by 64-bit hashes.
 
     Returns one row per input row: the id, ``n_shingles`` and ``component_id`` (the smallest id that is reachable
-    by links, itself included).  A text with fewer words than a shingle has them as its only one; a null text or one
-    without words has an empty set and is linked with nothing.  Other columns are ignored; an empty table gives an
-    empty result.
+    by links, itself included).  A text with fewer words than a shingle has them as its only one; a null text or
+    one without words has an empty set and is linked with nothing.  Other columns are ignored; an empty table gives
+    an empty result.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
     id_type = docs.schema[id_col].dataType
