@@ -46,7 +46,8 @@ class Substrings:
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of all texts, and the offsets of each text's words.
 
     ``in_word`` tells for each byte value whether it belongs to a word; no word reaches over the end of a text.

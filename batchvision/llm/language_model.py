@@ -180,10 +180,11 @@ def build_filter(packs: DataFrame, buckets: int, max_bytes: int, scratch: Scratc
         .groupBy("bucket").applyInArrow(_sum_ngrams, "bucket long, level long, n long, keys binary"), "ngrams")
     sizes = {r["level"]: r["n"] for r in ngrams.groupBy("level").agg(F.sum("n").alias("n")).collect()}
     highest = max(sizes, default=1)
-    lowest = 1
-    while (entries := sum(n * (q - lowest + 1) for q, n in sizes.items() if q >= lowest)) * BITS_PER_ENTRY > 8 * max_bytes:
-        lowest += 1
-    size = -(-max(entries, 1) * BITS_PER_ENTRY // buckets // 64) * 64 + 64
+
+    def entries(lowest: int) -> int:
+        return max(1, sum(n * (q - lowest + 1) for q, n in sizes.items() if q >= lowest))
+    lowest = next(q for q in range(1, highest + 2) if entries(q) * BITS_PER_ENTRY <= 8 * max_bytes)
+    size = entries(lowest) * BITS_PER_ENTRY // buckets // 64 * 64 + 64
     parts = (ngrams.where(F.col("level") >= lowest).groupBy("bucket")
              .applyInArrow(_fill(size, lowest), "bucket long, bits binary"))
     bits = np.zeros((buckets, size // 8), np.uint8)
@@ -194,7 +195,8 @@ def build_filter(packs: DataFrame, buckets: int, max_bytes: int, scratch: Scratc
 
 def estimate(held: Filter, keys: np.ndarray) -> np.ndarray:
     """Counts of n-grams, found by asking for one level after another until an answer is no."""
-    segment = np.searchsorted(np.array([(i << 64) // held.segments for i in range(1, held.segments)], _U), keys, "right")
+    edges = np.array([(i << 64) // held.segments for i in range(1, held.segments)], _U)
+    segment = np.searchsorted(edges, keys, "right")
     short = ((keys * _U(held.segments)) >> _U(32)).astype("<u4")
     level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for q in range(held.lowest, held.highest + 1):
@@ -258,14 +260,16 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
                 max_filter_bytes: int = 32 << 20, weight: float = 20.0) -> DataFrame:
     """Score all texts with a model of the texts for which ``training`` is true.
 
-    Tokens are words between white space (A-Z as a-z) and one end per text.  The words and word pairs of all training texts
-    are counted; their counts go, quantized, into a log-frequency Bloom filter, which every worker gets.  Asking the
-    filter for rising levels gives a count back, and ``weight`` times the word's own probability smooths it.
+    Tokens are words between white space (A-Z as a-z) and one end per text.  The words and word pairs of all
+    training texts are counted; their counts go, quantized, into a log-frequency Bloom filter, which every worker
+    gets.  Asking the filter for rising levels gives a count back, and ``weight`` times the word's own probability
+    smooths it.
 
-    Returns one row per input row: the id, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens that training
-    texts have), ``train_tokens``, ``base_score`` (sum of log10 of smoothed exact unigram probabilities) and ``score`` (log10 of
-    the model's probability of the text).  Null and empty texts have the end as their only token.  ``id_col`` must be
-    a unique whole number, and rows without one are left out; other columns are ignored; an empty table gives an empty result.
+    Returns one row per input row: the id, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens that
+    training texts have), ``train_tokens``, ``base_score`` (sum of log10 of smoothed exact unigram probabilities)
+    and ``score`` (log10 of the model's probability of the text).  Null and empty texts have the end as their only
+    token.  ``id_col`` must be a unique whole number, and rows without one are left out; other columns are ignored;
+    an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),

@@ -182,19 +182,20 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
     """Link vectors whose cosine similarity is ``threshold`` or more.
 
     Every vector starts with its nearest neighbours among vectors on the same side of random hyperplanes.  In each
-    pass, the neighbours of one vector are compared with each other, and lists keep the nearest; this ends when
-    few lists change.  Then ``audit_rows`` vectors are compared with all others: if less than ``recall`` of their links lie
-    within the components found, or lists full of links may hide more, the lists are doubled and the passes go on.  In
-    the end, links are counted over whole components, so lists do not limit a vector's links.
-
-    Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that is reachable by links,
-    itself included) and ``kept`` (whether that is the vector itself).  Vectors that are null, zero, or hold null or
-    non-finite components are linked with nothing, and so are rows without an id.  ``id_col`` must be a unique whole number; other columns are ignored; an
-    empty table gives an empty result.
+    pass, the neighbours of one vector are compared with each other, and lists keep the nearest; this ends when few
+    lists change.  Then ``audit_rows`` vectors are compared with all others: if less than ``recall`` of their links
+    lie within the components found, or lists full of links may hide more, the lists are doubled and the passes go
+    on.  In the end, links are counted over whole components, so lists do not limit a vector's links.
+
+    Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that is reachable by
+    links, itself included) and ``kept`` (whether that is the vector itself).  Vectors that are null, zero, or hold
+    null or non-finite components are linked with nothing, and so are rows without an id.  ``id_col`` must be a
+    unique whole number; other columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].alias("v"))
-    units = scratch.table(rows.where("id is not null").mapInArrow(_unit_vectors, "id long, v binary").dropDuplicates(["id"]), "vectors")
+    units = rows.where("id is not null").mapInArrow(_unit_vectors, "id long, v binary")
+    units = scratch.table(units.dropDuplicates(["id"]), "vectors")
     n = units.count()
     edges, labels, k = None, None, neighbours
     for attempt in range(4):

@@ -202,9 +202,9 @@ def pack(docs: DataFrame, tokenizer_file: str, *, sequence_tokens: int = 2048, e
     keys give every document its place in the stream, however many documents share one key.
 
     Returns one row per piece of a document: the id, ``start`` (ids of the document before the piece), ``length``,
-    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
-    (if ``with_ids``) ``ids``.  A null text counts as empty and is one ``end_id``.  Repeated rows are packed each
-    for itself; other columns are ignored; an empty table gives an empty result.
+    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id``,
+    ``offset`` in the sequence and (if ``with_ids``) ``ids``.  A null text counts as empty and is one ``end_id``.
+    Repeated rows are packed each for itself; other columns are ignored; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     encoded = scratch.table(encode_documents(docs, tokenizer_file, end_id=end_id, text_col=text_col, id_col=id_col),

@@ -47,7 +47,8 @@ def _cuts(rows: DataFrame, dims: list[str], split: dict[int, float]) -> list[tup
     dim = Window.partitionBy("node", "dim")
     widths = by_cell.select("node", "dim", "cell", "size",
                             (F.max("cell").over(dim) - F.min("cell").over(dim)).alias("width"))
-    widest = widths.select("*", F.max(F.struct("width", (-F.col("dim")).alias("first"))).over(Window.partitionBy("node")).alias("w"))
+    best = F.max(F.struct("width", (-F.col("dim")).alias("first"))).over(Window.partitionBy("node"))
+    widest = widths.select("*", best.alias("w"))
     ordered = Window.partitionBy("node").orderBy("cell")
     running = (widest.where(F.col("dim") == -F.col("w.first")).join(F.broadcast(shares), "node")
                .select("node", "dim", "cell", (F.sum("size").over(ordered) - F.col("size")).alias("before"), "size",
@@ -85,8 +86,8 @@ def shard_by_metadata(docs: DataFrame, dimensions: dict[str, Column], *, shards:
     ``shards``, or ``shard_bytes`` as the size that the leaves should reach.
 
     Returns one row per input row: the id, ``size`` (UTF-8 bytes of the text, 0 for null, plus ``row_bytes``),
-    ``text_crc32`` (0 for null), ``shard`` from 0 and ``slot``, the gapless place in the shard from 0.  Repeated rows each
-    get a place of their own; an empty table gives an empty result.
+    ``text_crc32`` (0 for null), ``shard`` from 0 and ``slot``, the gapless place in the shard from 0.  Repeated
+    rows each get a place of their own; an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "shards")
     dims = [f"dim{i}" for i in range(len(dimensions))]
@@ -107,8 +108,8 @@ def shard_by_metadata(docs: DataFrame, dimensions: dict[str, Column], *, shards:
         placed = rows.withColumn("node", _node(cuts, 0, shards))
         for first, *cut in _cuts(placed, dims, {n: (k // 2) / k for n, k in open_nodes.items()}):
             cuts[first, open_nodes[first]] = cut
-        halves = [(f, k // 2) for f, k in open_nodes.items()] + [(f + k // 2, k - k // 2) for f, k in open_nodes.items()]
-        open_nodes = {f: k for f, k in halves if k > 1}
+        open_nodes = {f: k for first, n in open_nodes.items()
+                      for f, k in ((first, n // 2), (first + n // 2, n - n // 2)) if k > 1}
 
     placed = rows.withColumn("shard", _node(cuts, 0, shards)).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(256)))
     # slots: numbered in 256 parts of a shard, each going on from the parts before it

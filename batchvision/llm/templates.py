@@ -97,14 +97,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least_words:
 
     Numbers, names and units become typed placeholders in both tables, and the windows of eight template words are
     joined by hash.  A document holds an item where windows at the same distance from each other cover at least
-    ``least_words`` words (or the whole item, if it is shorter), and where the placeholders are filled consistently: one value of
-    the item always became the same value in the document.  A table of fixed size, made from the
-    benchmark's windows, keeps nearly all other windows of the documents out of the join.
+    ``least_words`` words (or the whole item, if it is shorter), and where the placeholders are filled
+    consistently: one value of the item always became the same value in the document.  A table of fixed size, made
+    from the benchmark's windows, keeps nearly all other windows of the documents out of the join.
 
     Returns one row per document and item: both ids, ``n_words`` (covered words), ``doc_word`` and ``item_word``
     (where the cover starts, from 0), ``n_slots`` (different filled values) and ``verbatim`` (all filled as in the
-    item).  Items of fewer than eight words are too short to tell a copy from chance and are not searched.  Null and empty texts match nothing;
-    repeated rows of a document or an item count once; other columns are ignored.
+    item).  Items of fewer than eight words are too short to tell a copy from chance and are not searched.  Null
+    and empty texts match nothing; repeated rows of a document or an item count once; other columns are ignored.
     """
     def schema(id_type):
         return T.StructType([T.StructField("id", id_type), T.StructField("at", T.LongType()),

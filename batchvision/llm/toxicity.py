@@ -82,10 +82,11 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
         label_col: str = "toxic", rows_per_class: int = 2000) -> ToxicityModel:
     """Fit dictionaries and thresholds on the texts of at most ``rows_per_class`` toxic and as many ordinary labels.
 
-    The rows are chosen by a hash of the id before any text is read; labels other than 0 and 1 are ignored.  The toxic dictionary holds the words and word beginnings that
-    are much more frequent in toxic texts, the ordinary one the usual words of ordinary texts.  The share of toxic
-    texts by number of clear windows, weighted to the classes' sizes in ``labels``, becomes the score; it never
-    falls as that number rises.  Without rows of both classes every text gets the score 0.
+    The rows are chosen by a hash of the id before any text is read; labels other than 0 and 1 are ignored.  The
+    toxic dictionary holds the words and word beginnings that are much more frequent in toxic texts, the ordinary
+    one the usual words of ordinary texts.  The share of toxic texts by number of clear windows, weighted to the
+    classes' sizes in ``labels``, becomes the score; it never falls as that number rises.  Without rows of both
+    classes every text gets the score 0.
     """
     labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("y"))
     sizes = {r["y"]: r["n"] for r in labels.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
