@@ -14,7 +14,7 @@ from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
 PIVOTS = 512  # documents of a region that its others are compared with in one pass
-FEW = 16  # the same for the first passes, after which most groups are linked
+FEW = 16  # the same as long as passes find links, so that groups are linked before many pairs are compared
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 CELLS = 1 << 20  # of the table that tells common shingles from rare ones
 NEEDED_CELLS = 1 << 21  # of the table that tells which sets a pass has to bring
@@ -277,7 +277,7 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     labels = components(links, scratch, "components0")
     members = (compared.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("set"))
                .distinct())
-    level = 0
+    level, linking = 0, True
     while True:
         level += 1
         named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
@@ -287,7 +287,7 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         compared = scratch.table(
             named.join(mixed, "region").join(parts, "set").repartition("region").sortWithinPartitions("region", "set")
             .select("region", "set", "n", "component", "parts")
-            .mapInArrow(_divide_regions(percent, FEW if level == 1 else PIVOTS, level > 1),
+            .mapInArrow(_divide_regions(percent, FEW if linking else PIVOTS, not linking),
                         "region long, a long, b long"), f"compared{level}")
         pairs = compared.where("region is null").select("a", "b").distinct()
         members = compared.where("region is not null").select("region", F.col("a").alias("set"))
@@ -295,7 +295,8 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
             wanted = pairs.select(ends).union(members.select("set"))
             items = scratch.table(_bring_sets(texts, wanted, shingle_words), "items1")
         found = scratch.table(_linked(pairs, items, percent), f"links{level}")
-        if not found.isEmpty():
+        linking = not found.isEmpty()
+        if linking:
             links = links.union(found)
             labels = components(links, scratch, f"components{level}")
         if members.isEmpty():
