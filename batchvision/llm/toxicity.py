@@ -22,6 +22,7 @@ _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 _CARRIER = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ#@~^"
 _CLEAR_WINDOWS = 10  # windows that speak for toxicity are told apart up to this number
 _CACHE = 400_000
+_LEAST_SHARE = 0.15  # of the strongest fragment's evidence that others need
 
 
 class ToxicityModel(NamedTuple):
@@ -97,6 +98,10 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
         texts[r["y"]].append(r["text"].encode())
     if not texts[0] or not texts[1]:
         return ToxicityModel(b"", b"", 1, 0.0, (0.0,) * (_CLEAR_WINDOWS + 1))
+    # thresholds are set on texts that the dictionaries were not made from, if there are enough
+    apart = min(map(len, texts.values())) >= 12
+    judged = {y: t[::3] if apart else t for y, t in texts.items()}
+    texts = {y: [x for i, x in enumerate(t) if i % 3 or not apart] for y, t in texts.items()}
     n = {y: len(t) for y, t in texts.items()}
     words, parts = Counter(), {0: Counter(), 1: Counter()}
     for y in (0, 1):
@@ -107,8 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
                 words.update(own)
     strength = {f: _surplus(c, parts[0][f], n[1], n[0]) for f, c in parts[1].items()
                 if c >= 3 and c / n[1] > 4 * parts[0][f] / n[0]}
-    least = max(12.0, 0.08 * max(strength.values(), default=0))
-    ranked = sorted((f for f, s in strength.items() if s >= least), key=lambda f: (-strength[f], f))
+    least = max(12.0, _LEAST_SHARE * max(strength.values(), default=0))
+    ranked = sorted((f for f, s in strength.items() if s >= least), key=lambda f: (-strength[f], -len(f), f))
     stems: list[bytes] = []
     for f in ranked:
         if not any(f.startswith(s) or s.startswith(f) for s in stems):
@@ -118,11 +123,11 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     toxic = b"".join(whole[::-1]) + b"".join(s + b" " for s in stems[::-1])
     usual = b"".join(b" " + w + b" " for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:9000][::-1])
     best = None
-    for saving, share in ((2, 0.35), (3, 0.35), (2, 0.25), (3, 0.0), (4, 0.0)):
+    for saving, share in ((2, 0.35), (2, 0.5), (3, 0.35), (2, 0.25), (3, 0.25), (3, 0.0), (4, 0.0)):
         model = ToxicityModel(toxic[-16384:], usual[-32768:], saving, share, ())
         windows = _Windows(model)
-        counts = {y: np.bincount([min(windows.count(t), _CLEAR_WINDOWS) for t in texts[y]],
-                                 minlength=_CLEAR_WINDOWS + 1) * sizes[y] / n[y] for y in (0, 1)}
+        counts = {y: np.bincount([min(windows.count(t), _CLEAR_WINDOWS) for t in judged[y]],
+                                 minlength=_CLEAR_WINDOWS + 1) * sizes[y] / len(judged[y]) for y in (0, 1)}
         # texts with at least k clear windows, against those with fewer
         hits, wrong = counts[1][::-1].cumsum()[::-1], counts[0][::-1].cumsum()[::-1]
         f1 = (2 * hits / (hits + wrong + sizes[1]))[1:].max()
