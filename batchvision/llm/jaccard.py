@@ -229,10 +229,10 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     The join works in the metric space of the Jaccard distance and finds every link between different sets:
 
-    1.  Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the
+    1. Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the
        region of the first of them in one global order (rare ones first).  A partner within the distance lacks at
        most a fixed part of the set, so the set is also put into the regions of so many following shingles.
-    2.  In each region, the first document is a pivot: all others are compared with it exactly.  That links most
+    2. In each region, the first document is a pivot: all others are compared with it exactly.  That links most
        groups.
     3. Regions that still have documents of different components go through further pivots, and are divided by
        the distances to a pivot.  By the triangle inequality, partners differ there by no more than the link
