@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_dir
 
 # Bytes of text that the array code of one task works on at a time; its arrays take about 30 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Scratch:

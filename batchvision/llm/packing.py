@@ -18,7 +18,7 @@ from .common import Scratch, byte_slices, utf8
 from .hashing import BYTE_CODES, Substrings, word_bounds
 
 DIMS, BITS = 4, 8  # of the cube that the curve fills
-_SLOTS = 1 << 22  # of the table of known words; it starts anew when half full
+_SLOTS = 1 << 21  # of the table of known words; it starts anew when half full
 _IN_WORD = np.array([b not in (32, *range(9, 14)) for b in range(256)])
 _CODES = BYTE_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
@@ -42,8 +42,8 @@ class _WordEncoder:
 
     def clear(self) -> None:
         self.keys = np.zeros(_SLOTS, np.uint64)  # 0: free
-        self.first = np.zeros(_SLOTS, np.int64)
-        self.count = np.zeros(_SLOTS, np.int64)
+        self.first = np.zeros(_SLOTS, np.int32)
+        self.count = np.zeros(_SLOTS, np.int32)
         self.pool = np.zeros(1 << 20, "<u4")
         self.pooled = self.words = 0
 
@@ -108,7 +108,7 @@ class _WordEncoder:
             raw = data.tobytes()
             self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new], ends[new])])
             slots = self._find(keys)
-        count = self.count[slots]
+        count = self.count[slots].astype(np.int64)
         ends = np.cumsum(count)
         flat = self.pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[slots] - ends + count, count)]
         ends = np.concatenate([[0], ends])[bounds]
