@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ def _matrix(column) -> np.ndarray:
 
 
 def _unit_vectors(batches):
-    """Vectors of length one as bytes; those that are null, zero or not finite are left out."""
+    """Vectors of length one as bytes, with a key; those that are null, zero or not finite are left out."""
     for batch in batches:
         ids, out = [], []
         for i, v in zip(batch.column("id").to_pylist(), batch.column("v").to_pylist()):
@@ -33,7 +35,9 @@ def _unit_vectors(batches):
                     v = v / top
                     ids.append(i)
                     out.append((v / np.sqrt(v @ v)).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.binary())], ["id", "v"])
+        keys = [hashlib.md5(v, usedforsecurity=False).digest() for v in out]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(out, pa.binary()), pa.array(keys, pa.binary())], ["id", "v", "key"])
 
 
 def _codes(seed: int):
@@ -48,8 +52,9 @@ def _codes(seed: int):
             code = (side * (1 << np.arange(PLANES))).sum(2).astype(np.int64)
             code |= np.arange(TABLES) << PLANES
             yield pa.RecordBatch.from_arrays(
-                [pa.array(code.T.ravel()), *(pa.concat_arrays([batch.column(c)] * TABLES) for c in ("id", "v"))],
-                ["code", "id", "v"])
+                [pa.array(code.T.ravel()),
+                 *(pa.concat_arrays([batch.column(c)] * TABLES) for c in ("id", "component", "v"))],
+                ["code", "id", "component", "v"])
     return run
 
 
@@ -69,14 +74,15 @@ def _edges(parts):
 
 
 def _first_lists(k: int):
-    """Neighbours within blocks of vectors that follow each other in a table."""
+    """Neighbours of other components within blocks of vectors that follow each other in a table."""
     def run(batches):
         for batch in batches:
             out = []
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
-                ids, v = part.column("id").to_numpy(), _matrix(part.column("v"))
-                sims = np.where(ids[:, None] == ids, -2, v @ v.T)
+                ids, own, v = (part.column("id").to_numpy(), part.column("component").to_numpy(),
+                               _matrix(part.column("v")))
+                sims = np.where(own[:, None] == own, -2, v @ v.T)
                 if len(ids) > 1:
                     out.append(_best(ids, ids, sims, k))
             if out:
@@ -85,21 +91,21 @@ def _first_lists(k: int):
 
 
 def _local_joins(batches):
-    """Compare the neighbours of each vector with each other; pairs that improve a list go on."""
+    """Compare the neighbours of each vector with each other; pairs of two components that improve a list go on."""
     for table in whole_groups(batches, "center"):
         center = table.column("center").to_numpy()
-        ids, worst, new = (table.column(c).to_numpy() for c in ("id", "worst", "new"))
+        ids, group, worst, new = (table.column(c).to_numpy() for c in ("id", "component", "worst", "new"))
         v = _matrix(table.column("v")) if len(ids) else None
         cuts = np.flatnonzero(np.diff(center, prepend=center[:1] - 1)) if len(ids) else []
         out = []
         for a, b in zip(cuts, [*cuts[1:], len(ids)]):
             for s in range(a, b, BLOCK):  # a popular vector is the neighbour of many
                 e = min(b, s + BLOCK)
-                own, fresh = ids[s:e], new[s:e]
+                own, part, fresh = ids[s:e], group[s:e], new[s:e]
                 if not fresh.any():
                     continue
                 sims = v[s:e] @ v[s:e].T
-                i, j = np.nonzero((sims > worst[s:e, None]) & (fresh[:, None] | fresh) & (own[:, None] != own))
+                i, j = np.nonzero((sims > worst[s:e, None]) & (fresh[:, None] | fresh) & (part[:, None] != part))
                 out.append((own[i], own[j], sims[i, j]))
         if out:
             yield _edges(out)
@@ -137,15 +143,16 @@ def _count_links(threshold: float):
         if not len(inner) or not len(outer):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64())], ["id", "n"])
         a, b = inner.column("id").to_numpy(), outer.column("id").to_numpy()
+        m, n = inner.column("copies").to_numpy(), outer.column("copies").to_numpy()
         near = (_matrix(inner.column("v")) @ _matrix(outer.column("v")).T >= threshold) & (a[:, None] != b)
         core = inner.column("core").to_numpy()
         return pa.table([pa.array(np.concatenate([a[core], b])),
-                         pa.array(np.concatenate([near[core].sum(1), near.sum(0)]).astype(np.int64))], ["id", "n"])
+                         pa.array(np.concatenate([near[core] @ n, m @ near]).astype(np.int64))], ["id", "n"])
     return run
 
 
 def _degrees(members: DataFrame, threshold: float) -> DataFrame:
-    """The number of links of each member of a component, without listing the pairs of large groups.
+    """The number of links of each member of a component, copies included, without listing the pairs of large groups.
 
     Members within half the link angle of the component's first vector are all linked with each other.  Only the
     others are compared one by one, in blocks, with all members of their component.
@@ -157,23 +164,58 @@ def _degrees(members: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 core = np.einsum("ij,ij->i", _matrix(batch.column("v")), _matrix(batch.column("first"))) >= half
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "id", "v")),
-                                                  pa.array(core)], ["component", "id", "v", "core"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "id", "copies", "v")),
+                                                  pa.array(core)], ["component", "id", "copies", "v", "core"])
 
-    placed = members.join(first, "component").mapInArrow(near_first, "component long, id long, v binary, core boolean")
-    sizes = placed.groupBy("component").agg(F.count_if("core").alias("n_core"), F.count(F.lit(1)).alias("n"))
+    placed = members.join(first, "component").mapInArrow(
+        near_first, "component long, id long, copies long, v binary, core boolean")
+    sizes = placed.groupBy("component").agg(F.sum(F.when(F.col("core"), F.col("copies"))).alias("n_core"),
+                                            F.bool_and("core").alias("all_core"), F.count(F.lit(1)).alias("n"))
     placed = placed.join(sizes, "component")
-    mixed = placed.where("n_core < n").withColumn("blocks", F.ceil(F.col("n") / 1024).cast("int"))
+    mixed = placed.where("not all_core").withColumn("blocks", F.ceil(F.col("n") / 1024).cast("int"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    inner = mixed.select("component", "id", "v", "core", F.lit(False).alias("probe"), block.alias("x"),
+    inner = mixed.select("component", "id", "copies", "v", "core", F.lit(False).alias("probe"), block.alias("x"),
                          F.explode(every).alias("y"))
-    outer = mixed.where("not core").select("component", "id", "v", "core", F.lit(True).alias("probe"),
+    outer = mixed.where("not core").select("component", "id", "copies", "v", "core", F.lit(True).alias("probe"),
                                            F.explode(every).alias("x"), block.alias("y"))
     more = (inner.union(outer).groupBy("component", "x", "y").applyInArrow(_count_links(threshold), "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("more")))
     return placed.join(more, "id", "left").select("id", (
-        F.when(F.col("core"), F.col("n_core") - 1).otherwise(0) + F.coalesce("more", F.lit(0))).alias("n_links"))
+        F.when(F.col("core"), F.col("n_core")).otherwise(F.col("copies")) - 1 + F.coalesce("more", F.lit(0))).alias("n_links"))
+
+
+def _search(units: DataFrame, near: DataFrame | None, seed: int, k: int, passes: int, scratch: Scratch,
+            name: str) -> DataFrame:
+    """The ``k`` nearest vectors of other components for each vector, by NN-descent.
+
+    ``near`` has links inside components: they lead from one vector's neighbours to those of the next.
+    """
+    n = units.count()
+    start = (units.mapInArrow(_codes(seed), "code long, id long, component long, v binary")
+             .withColumn("mixed", F.xxhash64("code", "id"))
+             .repartitionByRange(max(2, n * TABLES // 20_000), "code", "mixed")
+             .sortWithinPartitions("code", "mixed").mapInArrow(_first_lists(k), "a long, b long, sim double")
+             .withColumn("new", F.lit(True)))
+    lists = scratch.table(_keep_nearest(start, k), f"{name}-0")
+    for step in range(1, passes + 1):
+        worst = lists.groupBy(F.col("a").alias("id")).agg(
+            F.when(F.count(F.lit(1)) < k, -1.0).otherwise(F.min("sim")).alias("worst"))
+        ways = lists.select("a", "b", "new")
+        if near is not None:
+            ways = ways.union(near.select("a", "b", F.lit(False)))
+        around = (ways.select(F.col("a").alias("center"), F.col("b").alias("id"), "new")
+                  .union(ways.select("b", "a", "new")).groupBy("center", "id").agg(F.max("new").alias("new")))
+        aims = units.select("id", "component", "v").join(worst, "id", "left").withColumn(
+            "worst", F.coalesce("worst", F.lit(-1.0)))
+        found = (around.join(aims, "id").repartition("center").sortWithinPartitions("center")
+                 .select("center", "id", "component", "worst", "new", "v")
+                 .mapInArrow(_local_joins, "a long, b long, sim double").withColumn("new", F.lit(True)))
+        lists = scratch.table(_keep_nearest(lists.withColumn("new", F.lit(False)).union(found), k), f"{name}-{step}")
+        scratch.drop(f"{name}-{step - 1}")
+        if lists.where("new").count() <= 0.002 * n * k:
+            break
+    return lists
 
 
 def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str = "vec_id",
@@ -181,11 +223,13 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
                     audit_rows: int = 256) -> DataFrame:
     """Link vectors whose cosine similarity is ``threshold`` or more.
 
-    Every vector starts with its nearest neighbours among vectors on the same side of random hyperplanes.  In each
-    pass, the neighbours of one vector are compared with each other, and lists keep the nearest; this ends when few
-    lists change.  Then ``audit_rows`` vectors are compared with all others: if less than ``recall`` of their links
-    lie within the components found, or lists full of links may hide more, the lists are doubled and the passes go
-    on.  In the end, links are counted over whole components, so lists do not limit a vector's links.
+    Equal vectors are searched as one.  Every vector starts with its nearest neighbours among vectors on the same
+    side of random hyperplanes.  In each pass, the neighbours of one vector are compared with each other, and lists
+    keep the nearest; this ends when few lists change.  A list full of links may hide more, so the vectors with such
+    lists are searched again, now for neighbours outside the components found so far, until no list is full: a
+    group of any size is joined with all others that it has links to.  Then ``audit_rows`` vectors are compared with
+    all others: if less than ``recall`` of their links lie within the components found, lists are doubled and the
+    search goes on.  In the end, links are counted over whole components, so lists do not limit a vector's links.
 
     Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that is reachable by
     links, itself included) and ``kept`` (whether that is the vector itself).  Vectors that are null, zero, or hold
@@ -194,47 +238,43 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].alias("v"))
-    units = rows.where("id is not null").mapInArrow(_unit_vectors, "id long, v binary")
-    units = scratch.table(units.dropDuplicates(["id"]), "vectors")
-    n = units.count()
-    edges, labels, k = None, None, neighbours
-    for attempt in range(4):
-        parts = max(2, n * TABLES // 20_000)
-        start = (units.mapInArrow(_codes(attempt), "code long, id long, v binary")
-                 .withColumn("mixed", F.xxhash64("code", "id")).repartitionByRange(parts, "code", "mixed")
-                 .sortWithinPartitions("code", "mixed").mapInArrow(_first_lists(k), "a long, b long, sim double")
-                 .withColumn("new", F.lit(True)))
-        edges = scratch.table(_keep_nearest(start if edges is None else edges.union(start), k), f"lists{attempt}-0")
-        for step in range(1, passes + 1):
-            worst = edges.groupBy(F.col("a").alias("id")).agg(
-                F.when(F.count(F.lit(1)) < k, -1.0).otherwise(F.min("sim")).alias("worst"))
-            around = edges.select(F.col("a").alias("center"), F.col("b").alias("id"), "new").union(
-                edges.select(F.col("b"), F.col("a"), "new")).groupBy("center", "id").agg(F.max("new").alias("new"))
-            found = (around.join(units.join(worst, "id"), "id").repartition("center").sortWithinPartitions("center")
-                     .select("center", "id", "worst", "new", "v")
-                     .mapInArrow(_local_joins, "a long, b long, sim double").withColumn("new", F.lit(True)))
-            edges = scratch.table(_keep_nearest(edges.withColumn("new", F.lit(False)).union(found), k),
-                                  f"lists{attempt}-{step}")
-            scratch.drop(f"lists{attempt}-{step - 1}")
-            if edges.where("new").count() <= 0.002 * n * k:
-                break
-        links = edges.where(F.col("sim") >= threshold)
-        labels = components(links.select("a", "b"), scratch, f"components{attempt}")
-        labelled = scratch.table(units.join(labels.withColumnRenamed("node", "id"), "id", "left")
-                                 .withColumn("component", F.coalesce("component", "id")), f"labelled{attempt}")
-        linked = labelled.join(labels.select(F.col("node").alias("id")), "id", "left_semi")
+    keyed = rows.where("id is not null").mapInArrow(_unit_vectors, "id long, v binary, key binary")
+    units = scratch.table(keyed.dropDuplicates(["id"]).groupBy("key", "v").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    labelled = todo = units.withColumn("component", F.col("id"))
+    labels, near, k, audits = None, None, neighbours, 0
+    for attempt in count():
+        lists = _search(todo, near, attempt, k, passes, scratch, f"lists{attempt}")
+        links = lists.where(F.col("sim") >= threshold)
+        full = links.groupBy(F.col("a").alias("id")).count().where(F.col("count") >= k).select("id")
+        pairs = links.select("a", "b")
+        if labels is not None:
+            pairs = pairs.union(labels.select("node", "component"))
+            links = links.union(near)
+        if labels is None or not lists.where(F.col("sim") >= threshold).isEmpty():
+            labels = components(pairs, scratch, f"components{attempt}")
+            near = scratch.table(_keep_nearest(links, k), f"near{attempt}")
+            labelled = scratch.table(
+                units.join(labels.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("linked", F.col("component").isNotNull())
+                .withColumn("component", F.coalesce("component", "id")), f"labelled{attempt}")
+        todo = scratch.table(labelled.join(full, "id", "left_semi"), f"full{attempt}")
+        if len(todo.select("component").distinct().take(2)) == 2:
+            continue
+        linked = labelled.where("linked")
         queries = [r for part in (linked, labelled) for r in
                    part.orderBy(F.xxhash64("id")).limit(audit_rows // 2).collect()]
         if not queries:
             break
         seen = (labelled.mapInArrow(_audit(queries, threshold), "all long, found long")
                 .agg(F.sum("all").alias("all"), F.sum("found").alias("found")).first())
-        if not seen["all"] or seen["found"] >= recall * seen["all"]:
+        audits += 1
+        if not seen["all"] or seen["found"] >= recall * seen["all"] or audits == 4:
             break
-        k *= 2
-    members = labelled.join(labels.select(F.col("node").alias("id")), "id", "left_semi")
-    counted = _degrees(members, threshold)
-    out = (rows.select("id").join(labels.withColumnRenamed("node", "id"), "id", "left").join(counted, "id", "left")
-           .withColumn("component_id", F.coalesce("component", "id")))
+        todo, k = labelled, 2 * k
+    members = labelled.where("linked or copies > 1")
+    counted = members.select("key", "id", "component").join(_degrees(members, threshold), "id").drop("id")
+    counted = keyed.select("id", "key").dropDuplicates(["id"]).join(counted, "key").drop("key")
+    out = rows.select("id").join(counted, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                       "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

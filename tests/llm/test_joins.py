@@ -126,3 +126,17 @@ def test_near_duplicate_embeddings(spark):
     assert all(found[i]["component_id"] == 0 for i in range(1700, 2100))
     assert all((found[9000 + i]["n_links"], found[9000 + i]["component_id"]) == (0, 9000 + i) for i in range(len(odd)))
     assert neighbours.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_large_groups_of_near_copies_are_linked_with_each_other(spark):
+    r = np.random.default_rng(3)
+    center, aside = np.linalg.qr(r.standard_normal((64, 2)))[0].T
+    groups = [center, center + 0.3 * aside, center + 0.6 * aside]  # the outer two are linked through the middle one
+    x = np.concatenate([g + 0.004 * r.standard_normal((100, 64)) for g in groups] + [[center] * 30])
+    x = np.concatenate([x, r.standard_normal((500, 64))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    near = x @ x.T >= 0.9
+    found = {v["vec_id"]: v for v in neighbours.near_duplicates(frame).collect()}
+    assert [found[i]["component_id"] for i in range(len(x))] == [0] * 330 + list(range(330, len(x)))
+    assert [found[i]["n_links"] for i in range(len(x))] == list(near.sum(1) - 1)
