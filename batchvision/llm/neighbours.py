@@ -16,6 +16,7 @@ from .graph import components
 
 BLOCK = 256  # vectors that are compared with each other at once
 PLANES, TABLES = 14, 6  # random hyperplanes of a table, and tables, for the first neighbours
+AUDITS = 8  # searches of all vectors before a recall that is still too low is an error
 
 
 def _matrix(column) -> np.ndarray:
@@ -118,23 +119,46 @@ def _keep_nearest(edges: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("place") <= k).drop("place")
 
 
-def _audit(queries: list, threshold: float):
-    """True links of the query vectors, found by comparing them with all vectors, by component."""
+def _compare(queries: list, threshold: float):
+    """The true links of each query vector among all vectors, and those that lie in its component."""
     matrix = np.stack([np.frombuffer(r["v"], np.float64) for r in queries])
     ids = np.array([r["id"] for r in queries])
     own = np.array([r["component"] for r in queries])
 
     def run(batches):
+        every, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
             if batch.num_rows:
                 hit = (_matrix(batch.column("v")) @ matrix.T >= threshold)
                 hit &= batch.column("id").to_numpy()[:, None] != ids
-                same = batch.column("component").to_numpy()[:, None] == own
-                yield pa.RecordBatch.from_arrays([pa.array([int(hit.sum())]), pa.array([int((hit & same).sum())])],
-                                                 ["all", "found"])
+                every += hit.sum(0)
+                found += (hit & (batch.column("component").to_numpy()[:, None] == own)).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(every), pa.array(found)], ["id", "every", "found"])
     return run
 
 
+def _measured_recall(labelled: DataFrame, threshold: float, rows: int) -> float:
+    """The share of its links that a component's vector has inside the component, on average over components.
+
+    Half of the query vectors come from different components of linked vectors, half from vectors without a link;
+    each stands for its part of all components of its kind, so a large group counts no more than a pair.
+    """
+    one = labelled.groupBy("component").agg(F.min_by("id", F.xxhash64("id")).alias("id"),
+                                            F.bool_or("linked").alias("linked"))
+    sizes = {r["linked"]: r["count"] for r in one.groupBy("linked").count().collect()}
+    picked = [r["id"] for kind in sizes for r in
+              one.where(F.col("linked") == kind).orderBy(F.xxhash64("id")).limit(rows // 2).collect()]
+    if not picked:
+        return 1.0
+    queries = labelled.where(F.col("id").isin(picked)).select("id", "v", "component", "linked").collect()
+    taken = {kind: sum(r["linked"] == kind for r in queries) for kind in sizes}
+    weight = {r["id"]: sizes[r["linked"]] / taken[r["linked"]] for r in queries}
+    seen = (labelled.mapInArrow(_compare(queries, threshold), "id long, every long, found long").groupBy("id")
+            .agg(F.sum("every").alias("every"), F.sum("found").alias("found")).where("every > 0").collect())
+    total = sum(weight[r["id"]] for r in seen)
+    return sum(weight[r["id"]] * r["found"] / r["every"] for r in seen) / total if seen else 1.0
+
+
 def _count_links(threshold: float):
     """Links between a block of members and a block of the outer members of one component."""
     def run(group: pa.Table) -> pa.Table:
@@ -227,9 +251,10 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
     side of random hyperplanes.  In each pass, the neighbours of one vector are compared with each other, and lists
     keep the nearest; this ends when few lists change.  A list full of links may hide more, so the vectors with such
     lists are searched again, now for neighbours outside the components found so far, until no list is full: a
-    group of any size is joined with all others that it has links to.  Then ``audit_rows`` vectors are compared with
-    all others: if less than ``recall`` of their links lie within the components found, lists are doubled and the
-    search goes on.  In the end, links are counted over whole components, so lists do not limit a vector's links.
+    group of any size is joined with all others that it has links to.  Then ``audit_rows`` vectors of
+    different components are compared with all others: if less than ``recall`` of a vector's links lie within its
+    component on average, lists are doubled and the search goes on with other hyperplanes; a recall that stays too
+    low is an error.  In the end, links are counted over whole components, so lists do not limit a vector's links.
 
     Returns one row per input row: the id, ``n_links``, ``component_id`` (the smallest id that is reachable by
     links, itself included) and ``kept`` (whether that is the vector itself).  Vectors that are null, zero, or hold
@@ -261,16 +286,13 @@ def near_duplicates(vectors: DataFrame, *, threshold: float = 0.9, id_col: str =
         todo = scratch.table(labelled.join(full, "id", "left_semi"), f"full{attempt}")
         if len(todo.select("component").distinct().take(2)) == 2:
             continue
-        linked = labelled.where("linked")
-        queries = [r for part in (linked, labelled) for r in
-                   part.orderBy(F.xxhash64("id")).limit(audit_rows // 2).collect()]
-        if not queries:
+        reached = _measured_recall(labelled, threshold, audit_rows)
+        if reached >= recall:
             break
-        seen = (labelled.mapInArrow(_audit(queries, threshold), "all long, found long")
-                .agg(F.sum("all").alias("all"), F.sum("found").alias("found")).first())
         audits += 1
-        if not seen["all"] or seen["found"] >= recall * seen["all"] or audits == 4:
-            break
+        if audits == AUDITS:
+            raise RuntimeError(f"the search found {reached:.4f} of the links of a component on average, "
+                               f"less than the recall of {recall} that was asked for")
         todo, k = labelled, 2 * k
     members = labelled.where("linked or copies > 1")
     counted = members.select("key", "id", "component").join(_degrees(members, threshold), "id").drop("id")

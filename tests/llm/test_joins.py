@@ -140,3 +140,15 @@ def test_large_groups_of_near_copies_are_linked_with_each_other(spark):
     found = {v["vec_id"]: v for v in neighbours.near_duplicates(frame).collect()}
     assert [found[i]["component_id"] for i in range(len(x))] == [0] * 330 + list(range(330, len(x)))
     assert [found[i]["n_links"] for i in range(len(x))] == list(near.sum(1) - 1)
+
+
+def test_missed_pairs_count_as_much_as_a_large_group(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    pairs = r.standard_normal((40, 32))
+    x = np.concatenate([pairs[0] + 0.01 * r.standard_normal((400, 32)), pairs[1:], pairs[1:] + 0.01])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    search = neighbours._search
+    monkeypatch.setattr(neighbours, "AUDITS", 1)
+    monkeypatch.setattr(neighbours, "_search", lambda *a: search(*a).where("a < 400 and b < 400"))
+    with pytest.raises(RuntimeError, match="recall"):
+        neighbours.near_duplicates(frame)
