@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,15 +22,6 @@ _CODES = BYTE_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 
 
-class Filter(NamedTuple):
-    """Quantized counts: an n-gram of level q (counts from 2**(q-1)) is entered once for each level up to q."""
-
-    bits: np.ndarray
-    segments: int
-    lowest: int  # n-grams below this level are not held
-    highest: int
-
-
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts (words, then an end) and the number of tokens of each."""
     data, offsets = utf8(batch.column("text"))
@@ -47,12 +36,6 @@ def _bigrams(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(before * _U(0xD1342543DE82EF95) + tokens)
 
 
-def _counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-    return keys[first], np.diff(np.append(first, len(keys)))
-
-
 def _pack(batches):
     """Texts as packs: each has its distinct words, their counts in training texts, and all texts as word numbers."""
     def close(held):
@@ -109,46 +92,31 @@ def _sum_words(group: pa.Table) -> pa.Table:
                     ["bucket", "pack", "totals", "n_tokens", "n_words"])
 
 
+def _ngrams(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word pairs and words of a pack, and the place of each token's pair and then of each word there."""
+    words = np.frombuffer(row["words"], _U)
+    lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+    pairs = _bigrams(words[np.frombuffer(row["tokens"], "<u4")], lengths)
+    return np.unique(np.concatenate([pairs, mix(words)]), return_inverse=True)
+
+
 def _send_ngrams(buckets: int):
-    """Counts of the words and word pairs of training texts; a bucket needs only the upper half of a hash."""
+    """A pack's n-grams with their counts in training texts; a bucket needs only the upper half of a hash."""
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], _U)
-                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-                tokens = words[np.frombuffer(row["tokens"], "<u4")]
-                keep = np.repeat(np.frombuffer(row["training"], bool), lengths)
-                pairs, n = _counts(_bigrams(tokens, lengths)[keep])
-                single = np.frombuffer(row["counts"], "<u4")
-                keys = np.concatenate([pairs, mix(words[single > 0])])
-                n = np.concatenate([n, single[single > 0]]).astype("<u4")
-                order = np.argsort(keys)
-                keys, n = keys[order], n[order]
+                keys, place = _ngrams(row)
+                training = np.repeat(np.frombuffer(row["training"], bool), np.frombuffer(row["lengths"], "<u4"))
+                n = np.bincount(place, np.concatenate([training, np.frombuffer(row["counts"], "<u4")]), len(keys))
                 cuts = _cut(keys, buckets)
-                short = ((keys * _U(buckets)) >> _U(32)).astype("<u4")
+                short, n = ((keys * _U(buckets)) >> _U(32)).astype("<u4"), n.astype("<u4")
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([i]), pa.array([short[a:b].tobytes()]), pa.array([n[a:b].tobytes()])],
-                        ["bucket", "keys", "counts"])
+                        [pa.array([x]) for x in (i, row["pack"], short[a:b].tobytes(), n[a:b].tobytes())],
+                        ["bucket", "pack", "keys", "counts"])
     return run
 
 
-def _sum_ngrams(group: pa.Table) -> pa.Table:
-    """The distinct n-grams of a bucket by the level of their counts."""
-    keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), "<u4")
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), "<u4")[order]
-    level = np.frexp(np.add.reduceat(counts.astype(np.float64), first) if len(first) else np.zeros(0))[1]
-    levels = np.unique(level)
-    bucket = group.column("bucket")[0].as_py()
-    return pa.table([pa.array([bucket] * len(levels), pa.int64()), pa.array(levels, pa.int64()),
-                     pa.array([int((level == q).sum()) for q in levels], pa.int64()),
-                     pa.array([keys[first][level == q].tobytes() for q in levels], pa.binary())],
-                    ["bucket", "level", "n", "keys"])
-
-
 def _places(short: np.ndarray, level: int, size: int) -> np.ndarray:
     """The bits of an entry inside its bucket's segment, by double hashing."""
     h = mix((short.astype(_U) << _U(8)) + _U(level))
@@ -156,84 +124,63 @@ def _places(short: np.ndarray, level: int, size: int) -> np.ndarray:
     return ((a[:, None] + b[:, None] * np.arange(PROBES, dtype=_U)) % _U(size)).astype(np.int64)
 
 
-def _fill(size: int, lowest: int):
-    def run(group: pa.Table) -> pa.Table:
-        bits = np.zeros(size, bool)
-        for level, keys in zip(group.column("level").to_pylist(), group.column("keys").to_pylist()):
-            keys = np.frombuffer(keys, "<u4")
-            for q in range(lowest, level + 1):
-                for start in range(0, len(keys), 1 << 18):
-                    bits[_places(keys[start:start + (1 << 18)], q, size)] = True
-        return pa.table([group.column("bucket")[:1], pa.array([np.packbits(bits).tobytes()])], ["bucket", "bits"])
-    return run
+def _ask_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Enter n-grams into a segment of the filter and ask it for the level of each.
 
+    An n-gram of level q (counts from 2**(q-1)) is entered once for each level up to q, and found by asking for one
+    level after another until an answer is no.
+    """
+    size = int(levels.sum()) * BITS_PER_ENTRY // 64 * 64 + 64
+    bits = np.zeros(size, bool)
+    highest = int(levels.max(initial=0))
+    for q in range(1, highest + 1):
+        held = keys[levels >= q]
+        for start in range(0, len(held), 1 << 18):
+            bits[_places(held[start:start + (1 << 18)], q, size)] = True
+    found = np.zeros(len(keys), np.uint8)
+    for start in range(0, len(keys), 1 << 18):
+        open_ = np.arange(start, min(start + (1 << 18), len(keys)))
+        for q in range(1, highest + 1):
+            open_ = open_[bits[_places(keys[open_], q, size)].all(1)]
+            if not len(open_):
+                break
+            found[open_] = q
+    return found
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """Count the n-grams of a bucket over all packs; each pack gets the filter's levels of its own."""
+    parts = group.column("keys").to_pylist()
+    keys, place = np.unique(np.frombuffer(b"".join(parts), "<u4"), return_inverse=True)
+    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), "<u4")
+    levels = _ask_filter(keys, np.frexp(np.bincount(place, counts, len(keys)))[1])[place]
+    ends = np.cumsum([len(p) // 4 for p in parts])
+    return pa.table([group.column("bucket"), group.column("pack"),
+                     pa.array([levels[b - len(p) // 4:b].tobytes() for p, b in zip(parts, ends)], pa.binary())],
+                    ["bucket", "pack", "levels"])
 
-def build_filter(packs: DataFrame, buckets: int, max_bytes: int, scratch: Scratch) -> Filter:
-    """Count the n-grams of all training texts and enter them into a filter of at most ``max_bytes``.
 
-    The filter grows with the number of n-grams.  At the bound, the lowest count that it holds rises until the rest
-    fits, so that its error rate stays the same for any corpus.
-    """
-    ngrams = scratch.table(
-        packs.select("lengths", "training", "tokens", "words", "counts")
-        .mapInArrow(_send_ngrams(buckets), "bucket long, keys binary, counts binary")
-        .groupBy("bucket").applyInArrow(_sum_ngrams, "bucket long, level long, n long, keys binary"), "ngrams")
-    sizes = {r["level"]: r["n"] for r in ngrams.groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    highest = max(sizes, default=1)
-
-    def entries(lowest: int) -> int:
-        return max(1, sum(n * (q - lowest + 1) for q, n in sizes.items() if q >= lowest))
-    lowest = next(q for q in range(1, highest + 2) if entries(q) * BITS_PER_ENTRY <= 8 * max_bytes)
-    size = entries(lowest) * BITS_PER_ENTRY // buckets // 64 * 64 + 64
-    parts = (ngrams.where(F.col("level") >= lowest).groupBy("bucket")
-             .applyInArrow(_fill(size, lowest), "bucket long, bits binary"))
-    bits = np.zeros((buckets, size // 8), np.uint8)
-    for r in parts.toLocalIterator():
-        bits[r["bucket"]] = np.frombuffer(r["bits"], np.uint8)
-    return Filter(bits, buckets, lowest, highest)
-
-
-def estimate(held: Filter, keys: np.ndarray) -> np.ndarray:
-    """Counts of n-grams, found by asking for one level after another until an answer is no."""
-    edges = np.array([(i << 64) // held.segments for i in range(1, held.segments)], _U)
-    segment = np.searchsorted(edges, keys, "right")
-    short = ((keys * _U(held.segments)) >> _U(32)).astype("<u4")
-    level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for q in range(held.lowest, held.highest + 1):
-        at = _places(short[open_], q, held.bits.shape[1] * 8)
-        there = (held.bits[segment[open_][:, None], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(1)
-        open_ = open_[there]
-        if not len(open_):
-            break
-        level[open_] = q
-    # the counts of a level reach from its lower end to twice that, the small ones being the most frequent
-    return np.where(level > 0, 2.0 ** (level - 1) * np.where(level > 1, 1.25, 1), 0.0)
-
-
-def _score(shared, n: int, v: int, weight: float):
+def _score(buckets: int, n: int, v: int, weight: float):
     """Log probabilities of texts: pair counts smoothed with the word's own probability."""
     def run(batches):
-        held = shared.value
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], _U)
-                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+                levels = {r["bucket"]: r["levels"] for r in row["levels"]}
+                level = np.frombuffer(b"".join(levels[i] for i in range(buckets)), np.uint8)[_ngrams(row)[1]]
+                # the counts of a level reach from its lower end to twice that, the small ones being the most frequent
+                count = np.where(level > 0, 2.0 ** (level - 1.0) * np.where(level > 1, 1.25, 1), 0.0)
                 numbers = np.frombuffer(row["tokens"], "<u4")
-                single = np.concatenate([estimate(held, mix(words[a:a + (1 << 18)]))
-                                         for a in range(0, len(words), 1 << 18)])
+                both, single = count[:len(numbers)], count[len(numbers):]
                 alone = (single + 0.5) / (n + 0.5 * (v + 1))
-                end = np.searchsorted(words, END)
-                before = np.concatenate([[end], numbers[:-1]])
-                before[np.cumsum(lengths) - lengths] = end
-                pairs = _bigrams(words[numbers], lengths)
-                logs = np.empty(len(numbers))
-                for a in range(0, len(numbers), 1 << 18):
-                    s = slice(a, a + (1 << 18))
-                    both = np.minimum(estimate(held, pairs[s]), single[before[s]])
-                    logs[s] = np.log10((both + weight * alone[numbers[s]]) / (single[before[s]] + weight))
+                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+                first = np.cumsum(lengths) - lengths
+                before = np.concatenate([[0], numbers[:-1]])
+                before[first] = np.searchsorted(np.frombuffer(row["words"], _U), END)
+                before = single[before]
+                logs = np.log10((np.minimum(both, before) + weight * alone[numbers]) / (before + weight))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["ids"], "<i8")),
-                     pa.array(np.add.reduceat(logs, np.cumsum(lengths) - lengths))], ["id", "score"])
+                    [pa.array(np.frombuffer(row["ids"], "<i8")), pa.array(np.add.reduceat(logs, first))],
+                    ["id", "score"])
     return run
 
 
@@ -261,9 +208,10 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     """Score all texts with a model of the texts for which ``training`` is true.
 
     Tokens are words between white space (A-Z as a-z) and one end per text.  The words and word pairs of all
-    training texts are counted; their counts go, quantized, into a log-frequency Bloom filter, which every worker
-    gets.  Asking the filter for rising levels gives a count back, and ``weight`` times the word's own probability
-    smooths it.
+    training texts are counted; their counts go, quantized, into a log-frequency Bloom filter.  The filter grows with
+    them and is split by hash into segments of at most ``max_filter_bytes``, each held by one task, which answers for
+    all texts.  Asking the filter for rising levels gives a count back, and ``weight`` times the word's own
+    probability smooths it.
 
     Returns one row per input row: the id, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens that
     training texts have), ``train_tokens``, ``base_score`` (sum of log10 of smoothed exact unigram probabilities)
@@ -283,13 +231,18 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
         .mapInArrow(_send_words(buckets), "bucket long, pack long, words binary, counts binary").groupBy("bucket")
         .applyInArrow(_sum_words, "bucket long, pack long, totals binary, n_tokens long, n_words long"), "totals")
     n, v = totals.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
-    held = docs.sparkSession.sparkContext.broadcast(build_filter(packs, buckets, max_filter_bytes, scratch))
+    # a token adds at most one entry for itself and one for its pair
+    segments = max(buckets, 2 * n * BITS_PER_ENTRY // 8 // max_filter_bytes + 1)
+    levels = (packs.select("pack", "lengths", "training", "tokens", "words", "counts")
+              .mapInArrow(_send_ngrams(segments), "bucket long, pack long, keys binary, counts binary")
+              .groupBy("bucket").applyInArrow(_answer, "bucket long, pack long, levels binary")
+              .groupBy("pack").agg(F.collect_list(F.struct("bucket", "levels")).alias("levels")))
     replies = totals.groupBy("pack").agg(F.collect_list(F.struct("bucket", "totals")).alias("totals"))
     base = (packs.select("pack", "ids", "training", "lengths", "tokens").join(replies, "pack")
             .mapInArrow(_score_words(buckets, n, v),
                         "id long, held_out boolean, n_tokens long, n_known long, base_score double"))
-    scores = (packs.select("ids", "lengths", "tokens", "words")
-              .mapInArrow(_score(held, n, v, weight), "id long, score double"))
+    scores = (packs.select("pack", "ids", "lengths", "tokens", "words").join(levels, "pack")
+              .mapInArrow(_score(segments, n, v, weight), "id long, score double"))
     return base.join(scores, "id").select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens", "n_known",
         F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

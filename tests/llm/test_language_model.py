@@ -29,3 +29,10 @@ def test_scores(table, prose):
     assert np.mean([found[i]["score"] for i in usual]) > 0.5 * np.mean([found[i]["base_score"] for i in usual])
     assert np.mean([found[i]["score"] for i in usual[:10]]) > np.mean([found[i]["score"] for i in range(405, 444, 4)])
     assert language_model.score_texts(table([]), F.lit(True)).count() == 0
+
+
+def test_a_filter_of_many_segments_holds_all_counts(table, prose):
+    docs = table([prose(i % 40, 60) for i in range(120)])
+    whole, split = ({r["doc_id"]: r["score"] for r in language_model.score_texts(
+        docs, F.col("doc_id") % 4 != 1, **more).collect()} for more in ({}, {"max_filter_bytes": 2000}))
+    assert np.mean([abs(whole[i] - split[i]) for i in whole]) < 0.01 * abs(np.mean(list(whole.values())))
