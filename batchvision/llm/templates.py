@@ -38,16 +38,29 @@ def _capital(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
 
 
-def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray):
-    """The words of each text as (hash, hash in the template, offsets of each text's words).
-
-    In the template, a number, a unit after a number, and a name (a word with a capital inside a sentence) are
-    placeholders of their type; all other words stand for themselves in lower case.
+def _ordinary_words(batches):
+    """The hashes of all words that stand in lower case."""
+    for batch in byte_slices(batches, "text"):
+        data, offsets = utf8(batch.column("text"))
+        starts, ends, _ = word_bounds(data, offsets, _IN_WORD)
+        if len(starts):
+            small = ~_capital(data, starts)
+            words = np.unique(Substrings(data, _CODES).hash(starts[small], ends[small]))
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64))], ["word"])
+
+
+def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray, ordinary: np.ndarray):
+    """The words of each text as (hashes, hashes in two templates, offsets of each text's words).
+
+    In a template, a number, a unit after a number, and a name are placeholders of their type; all other words stand
+    for themselves in lower case.  Names are words with a capital inside a sentence in the first template.  In the
+    second they are all words but the ``ordinary`` ones, so that it is the same at the start of a sentence, in
+    capitals and in lower case.
     """
     starts, ends, bounds = word_bounds(data, offsets, _IN_WORD)
     words = Substrings(data, _CODES).hash(starts, ends)
     if not len(words):
-        return words, words, bounds
+        return words, (words, words), bounds
     letters = np.concatenate([[0], np.cumsum(_NOT_DIGIT[data])])
     number = letters[ends] == letters[starts]
     breaks = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
@@ -55,39 +68,45 @@ def template(data: np.ndarray, offsets: np.ndarray, units: np.ndarray):
     opens[1:] = breaks[starts[1:]] > breaks[ends[:-1]]
     opens[bounds[:-1][np.diff(bounds) > 0]] = True
     after_number = np.concatenate([[False], number[:-1]]) & ~opens
-    out = np.where(_capital(data, starts) & ~opens, _NAME, words)
-    out = np.where(after_number & np.isin(words, units), _UNIT, out)
-    return words, np.where(number, _NUMBER, out), bounds
+    unit = after_number & np.isin(words, units)
+    names = _capital(data, starts) & ~opens, ~np.isin(words, ordinary)
+    return words, tuple(np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
+                        for name in names), bounds
 
 
-def _windows(wanted: np.ndarray | None):
+def _windows(ordinary: np.ndarray, wanted: np.ndarray | None):
     """Template windows (all, or those whose cell is wanted) with their place and the words they were made of."""
     units = _word_hashes(UNITS)
 
     def run(batches):
         for batch in byte_slices(batches, "text"):
-            words, canon, bounds = template(*utf8(batch.column("text")), units)
+            words, templates, bounds = template(*utf8(batch.column("text")), units, ordinary)
             if len(words) < WINDOW:
                 continue
-            found, first = shingles(canon, bounds, WINDOW)
-            n = np.diff(first)
-            owner = np.repeat(np.arange(len(n)), n)
-            at = np.arange(len(found)) - first[owner]
-            fixed = np.concatenate([[0], np.cumsum(canon == words)])
-            start = np.minimum(bounds[owner] + at, len(words) - WINDOW)
-            # a window of placeholders alone says nothing
-            keep = (np.diff(bounds)[owner] >= WINDOW) & (fixed[start + WINDOW] - fixed[start] >= WINDOW // 2)
-            if wanted is not None:
-                keep &= wanted[found % _U(CELLS)]
-            keep = np.flatnonzero(keep)
-            if len(keep):
-                parts = start[keep][:, None] + np.arange(WINDOW)
-                slots = np.where(canon[parts] != words[parts], words[parts], _U(0)).view(np.int64)
-                slots = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)),
-                                                 pa.array(slots.ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(owner[keep])), pa.array(at[keep]),
-                     pa.array(found[keep].view(np.int64)), slots], ["id", "at", "window", "slots"])
+            seen = None
+            for canon in templates:
+                found, first = shingles(canon, bounds, WINDOW)
+                n = np.diff(first)
+                owner = np.repeat(np.arange(len(n)), n)
+                at = np.arange(len(found)) - first[owner]
+                fixed = np.concatenate([[0], np.cumsum(canon == words)])
+                start = np.minimum(bounds[owner] + at, len(words) - WINDOW)
+                # a window of placeholders alone says nothing
+                keep = (np.diff(bounds)[owner] >= WINDOW) & (fixed[start + WINDOW] - fixed[start] >= WINDOW // 2)
+                if wanted is not None:
+                    keep &= wanted[found % _U(CELLS)]
+                if seen is not None:
+                    keep &= found != seen
+                seen = found
+                keep = np.flatnonzero(keep)
+                if len(keep):
+                    parts = start[keep][:, None] + np.arange(WINDOW)
+                    slots = np.where(canon[parts] != words[parts], words[parts], _U(0)).view(np.int64)
+                    slots = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)),
+                                                     pa.array(slots.ravel()))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(pa.array(owner[keep])), pa.array(at[keep]),
+                         pa.array(found[keep].view(np.int64)), slots], ["id", "at", "window", "slots"])
     return run
 
 
@@ -95,7 +114,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least_words:
                          text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Find documents that hold a benchmark item or a re-parameterised copy of it.
 
-    Numbers, names and units become typed placeholders in both tables, and the windows of eight template words are
+    Numbers, names and units become typed placeholders in both tables (names are told by capitals, and also as words
+    that the benchmark never has in lower case), and the windows of eight template words are
     joined by hash.  A document holds an item where windows at the same distance from each other cover at least
     ``least_words`` words (or the whole item, if it is shorter), and where the placeholders are filled
     consistently: one value of the item always became the same value in the document.  A table of fixed size, made
@@ -110,13 +130,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least_words:
         return T.StructType([T.StructField("id", id_type), T.StructField("at", T.LongType()),
                              T.StructField("window", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
 
-    items = (benchmark.select(benchmark[item_col].alias("id"), benchmark[item_text_col].alias("text")).distinct()
-             .mapInArrow(_windows(None), schema(benchmark.schema[item_col].dataType)))
+    texts = benchmark.select(benchmark[item_col].alias("id"), benchmark[item_text_col].alias("text")).distinct()
+    ordinary = texts.mapInArrow(_ordinary_words, "word long").distinct().toPandas()["word"].to_numpy(np.int64).view(_U)
+    items = (texts.mapInArrow(_windows(ordinary, None), schema(benchmark.schema[item_col].dataType)))
     cells = items.select(F.col("window").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).distinct().toPandas()
     wanted = np.zeros(CELLS, bool)  # at most CELLS cells come from the benchmark, whatever its size
     wanted[cells["cell"].to_numpy(np.int64)] = True
     windows = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-               .mapInArrow(_windows(wanted), schema(docs.schema[id_col].dataType)))
+               .mapInArrow(_windows(ordinary, wanted), schema(docs.schema[id_col].dataType)))
 
     sizes = items.groupBy("id").agg(F.countDistinct("at").alias("item_windows"))
     items = items.join(sizes, "id").select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window",

@@ -108,6 +108,16 @@ def test_benchmark_items_with_other_values(spark, table, prose):
     assert templates.find_benchmark_items(table(texts), items.limit(0)).count() == 0
 
 
+def test_names_that_open_sentences_and_capitals(spark, table, prose):
+    item = "Tom has 5 apples. Ann has 7 pears. Tom gives Ann 2 apples. How many apples does Tom have now?"
+    other = item.replace("Tom", "Eve").replace("Ann", "Bob").replace("5", "9")
+    mixed = other.replace("Eve gives", "Sue gives")  # one name of the item became two
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [other, item.upper(), item.lower(), f"{prose(1, 20)}. {other.upper()}", mixed, prose(2, 40)]
+    found = {r["doc_id"]: r["verbatim"] for r in templates.find_benchmark_items(table(texts), items).collect()}
+    assert found == {0: False, 1: True, 2: True, 3: False}
+
+
 def test_near_duplicate_embeddings(spark):
     r = np.random.default_rng(2)
     centers = r.standard_normal((1500, 32))
