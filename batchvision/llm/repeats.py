@@ -101,7 +101,7 @@ def _send_anchors(length: int, buckets: int):
             for a, b in zip(cuts, np.append(cuts[1:], len(bucket))):
                 rows.append((*_row(int(bucket[a]), keys[part[a:b]], ids[part[a:b]]), kind))
         # known anchors need no comparison, so each part is answered by itself
-        salt = [int(r[2][:8].hex(), 16) % 4096 if r[4] else 0 for r in rows]
+        salt = [int.from_bytes(r[2][:8], "little") % 4096 if r[4] else 0 for r in rows]
         return pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.array(salt)],
                                           ["bucket", "anchors", "ids", "sizes", "known", "salt"])
 

@@ -5,6 +5,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchvision.llm import jaccard, neighbours, repeats, templates
@@ -82,6 +83,16 @@ def test_repeats_are_cut_to_the_byte(table, prose):
     assert repeats.remove_repeats(table([])).count() == 0
 
 
+def test_known_anchors_of_different_tasks_are_answered_apart(prose):
+    salts = set()
+    for task in range(5):
+        ids = pa.array([10 * task + 1, 10 * task + 2])
+        batch = pa.RecordBatch.from_arrays([ids, pa.array([prose(1, 40)] * 2)], ["id", "text"])
+        for sent in repeats._send_anchors(50, 1)([batch]):
+            salts |= {r["salt"] for r in sent.to_pylist() if r["known"]}
+    assert len(salts) == 5
+
+
 def test_suffixes_are_sorted():
     r = np.random.default_rng(1)
     data = np.concatenate([r.integers(97, 99, 3000), np.full(200, 97)]).astype(np.uint8)
