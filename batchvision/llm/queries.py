@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import (jaccard, language_model, licenses, neighbours, packing, repeats, sharding, templates, tokens,
-               toxicity)
+from . import (copies, jaccard, language_model, licenses, manifest, neighbours, packing, repeats, sharding, templates,
+               tokens, toxicity)
+
+DOCUMENT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def tokenizer_path(name: str) -> str:
@@ -92,3 +98,17 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of all documents, learned from four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
     return language_model.score_texts(docs, fold(docs["doc_id"], 5) != 1)
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with equal texts, of which the one with the largest id stays."""
+    docs = read_table(spark, tables_dir, "documents")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return copies.mark_copies(docs.withColumn("text_sha256", digest), carry=("text_sha256",))
+
+
+def tampered_rows(rows: DataFrame) -> DataFrame:
+    """The manifest of documents by language, checked against rows with a changed leaf in ``changed_leaf``."""
+    return manifest.build_manifest(rows).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", F.col("version_root").alias("folded_root"), "verified",
+        "copied")
