@@ -38,15 +38,16 @@ def mark_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     passes, width = [], FIRST_BYTES
     while True:
         step = len(passes)
-        texts = texts.withColumn("digit", F.substring("rest", 1, width))
+        texts = texts.withColumns({"digit": F.substring("rest", 1, width),
+                                   "rest": F.expr(f"substring(rest, {width + 1})")})
         shared = (texts.groupBy("group", "digit").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
                   .where("size > 1").withColumn("next", F.monotonically_increasing_id()))
         shared = scratch.table(shared, f"groups-{step}")  # written, so that each group keeps its new number
         alone = F.col("next").isNull()
         ended = alone | (F.octet_length("digit") < width)
-        split = texts.join(shared, ["group", "digit"], "left").select(
-            "id", F.col("next").alias("group"),
-            F.when(~ended, F.expr(f"substring(rest, {width + 1})")).alias("rest"), "carried",
+        # the groups grow with the documents, so they are never broadcast
+        split = texts.join(shared.hint("merge"), ["group", "digit"], "left").select(
+            "id", F.col("next").alias("group"), F.when(~ended, F.col("rest")).alias("rest"), "carried",
             F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
             F.coalesce("size", F.lit(1)).cast("long").alias("group_size"))
         split = scratch.table(split, f"pass-{step}")
