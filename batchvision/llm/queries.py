@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import (copies, jaccard, language_model, licenses, manifest, neighbours, packing, repeats, sharding, templates,
-               tokens, toxicity)
+from . import (copies, jaccard, language_model, licenses, manifest, neighbours, packing, repeats, runs, sharding,
+               templates, tokens, toxicity)
 
 DOCUMENT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -112,3 +112,20 @@ def tampered_rows(rows: DataFrame) -> DataFrame:
     return manifest.build_manifest(rows).select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", F.col("version_root").alias("folded_root"), "verified",
         "copied")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The runs of each text, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    found = runs.collapse_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"),
+        r["length"].alias("length"))))
+    lines = F.transform(F.array_sort(F.transform("runs", lambda r: F.struct(r["start"], r["period"], r["length"]))),
+                        lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.before")).alias("start"), "most.length",
+        (-F.col("most.shorter")).alias("period"),
+        F.expr("1000 * most.length div -most.shorter").alias("exponent_milli"),
+        digest(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"))
