@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sequence import sequence_within
 from ..schema import DATASET_ROOT, SPLITS
-from ..session import read_table, work_dir
+from ..session import local_path, read_table, work_dir
 from ..sources import image_folder as IF
 from ..sources.image_export import read_files, write_png_files
 
@@ -110,9 +110,14 @@ def assign_batches(spark: SparkSession, tables_dir: str, split: str = "train", b
     return batched(ordered(images), batch_size).select("path", "seq", "batch_id", "row_in_batch")
 
 
-def export_images(spark: SparkSession, tables_dir: str, out_root: str = DATASET_ROOT,
+def export_images(spark: SparkSession, tables_dir: str, out_root: str | None = None,
                   root: str = DATASET_ROOT) -> DataFrame:
-    """Write every accepted image as an RGB PNG under ``out_root`` and return the re-scanned files."""
+    """Write every accepted image as an RGB PNG under ``out_root`` and return the re-scanned files.
+
+    Without ``out_root`` they go to a new folder.  The folder of the source images is refused.
+    """
+    if out_root and local_path(out_root).rstrip("/") == local_path(root).rstrip("/"):
+        raise ValueError(f"{out_root} holds the source images")
     listing, classes = _inputs(spark, tables_dir)
     images = IF.accepted_images(listing, classes, root)
     target = out_root or work_dir(spark, "export")

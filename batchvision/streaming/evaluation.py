@@ -7,6 +7,9 @@ table or folds them into running confusion cells: counts and log-loss sums per r
 class and predicted class.  The cells are all the state the metrics need; their number grows with the number
 of checkpoints and classes, never with the number of rows, and every metric is computed from them exactly as
 the batch reports do.
+
+Where copies that come very late must not keep all digests in the state, ``stream_evaluate_watermark`` holds them there
+only until the watermark passes the row, and compares later rows with the digests it has written.
 """
 
 from __future__ import annotations
@@ -80,13 +83,63 @@ def stream_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Accuracy, log loss and macro precision, recall and F1 per run, checkpoint and split, from the running
     cells of the prediction stream (each distinct row counted once however late a copy arrives)."""
     folders = folders_for(spark, "stream_evaluate", out_dir)
-    cells = maintain_cells(spark, tables_dir, folders, max_files_per_trigger)
+    return _report(maintain_cells(spark, tables_dir, folders, max_files_per_trigger))
+
+
+def _report(cells: DataFrame) -> DataFrame:
     m = M.summary(M.group_metrics(_group_cells(cells), GROUP), GROUP)
     names = cells.groupBy("run_id").agg(F.min("model_name").alias("model_name"))
     m = m.join(names, "run_id", "left")
     return m.select(*GROUP, "model_name", "n", "accuracy", "loss", "precision", "recall", "f1")
 
 
+def _settle(root: str):
+    """Count each distinct row of a micro-batch once, given what Spark's state says of it and the digests written.
+
+    A micro-batch has every row of its input, and again (``fresh``) those that the state has not seen and the
+    watermark has not passed.  The others are copies, or late; only a lookup in the written digests can tell.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, f"trigger={batch_id}"
+        batch = batch.persist()
+        try:
+            fresh = batch.where("fresh")
+            rest = batch.where("not fresh").dropDuplicates(["_row_key"]).join(fresh, "_row_key", "left_anti").persist()
+            first, last = rest.agg(F.min("scored_at"), F.max("scored_at")).first()
+            late = rest
+            if first is not None and batch_id:
+                # digests are written by time, so the bounds skip most files
+                seen = spark.read.schema("_row_key string, scored_at timestamp, trigger long").parquet(f"{root}/seen")
+                seen = seen.where(F.col("scored_at").between(first, last) & (F.col("trigger") < batch_id))
+                late = rest.join(seen, ["_row_key", "scored_at"], "left_anti")
+            new = fresh.unionByName(late).persist()
+            (new.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("_loss").alias("loss_sum"),
+                                         F.count("_loss").alias("loss_n"))
+             .write.mode("overwrite").parquet(f"{root}/cells/{part}"))
+            (new.select("_row_key", "scored_at").repartitionByRange("scored_at")
+             .write.mode("overwrite").parquet(f"{root}/seen/{part}"))
+        finally:
+            spark.catalog.clearCache()
+    return handle
+
+
+def stream_evaluate_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The metrics of :func:`stream_evaluate` with a bounded state.
+
+    Spark's state recognises copies of a row until the watermark, ``delay`` behind the newest ``scored_at``, passes it.
+    Rows that arrive later still count once: they are looked up among the digests of all rows written.  So the delay
+    only decides how many rows need a lookup, never what counts.
+    """
+    folders = folders_for(spark, "stream_evaluate_watermark", out_dir)
+    stream = table_stream(spark, tables_dir, "predictions", max_files_per_trigger)
+    rows = stream.select(*CELL_KEYS, "scored_at", M.loss_term().alias("_loss"), row_key(stream).alias("_row_key"))
+    fresh = rows.withWatermark("scored_at", delay).dropDuplicates(["_row_key", "scored_at"])
+    both = fresh.withColumn("fresh", F.lit(True)).unionByName(rows.withColumn("fresh", F.lit(False)))
+    run_to_end(both.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_settle(folders.sink)))
+    return _report(spark.read.parquet(f"{folders.sink}/cells"))
+
+
 def stream_confusion_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Every class-by-class cell, zeros included, per run, checkpoint and split, from the running cells."""

@@ -1,120 +1,49 @@
 """Boosted trees trained batch by batch on the cached features read as a stream.
 
-The feature cache is read as a stream.  Each micro-batch keeps the newest write of each sample, pairs it with
-the labelled training images (usable entries only, as the cache join does) and numbers its rows after those of
-earlier micro-batches, ordered by cache batch and sample.  Every logical batch of ``batch_size`` rows is then
-handed, in order, to a trainer that fits a fresh model on that batch alone (the estimator settings are kept
-apart from every fitted model), scores the same batch and records the five metrics with the batch's epoch
-position and checkpoint tag.  At every tagged batch the fitted model and the history so far are written under
-``checkpoints/<tag>``; the history table of all batches is returned.
-
-Epoch positions follow the training history rules with B = ceil(N / batch_size) batches per epoch, where N is
-the number of usable rows; checkpoints are due at the end of every epoch and every N div batch_size batches.
+Only the newest write of a sample counts, and any later file may hold it.  So the stream first takes in everything
+that the feature cache has, and the run's batches are cut from the newest usable features of all labelled images,
+ordered by cache batch and sample.  Every batch gets trees of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..models import boosted_trees as BT
-from ..operators import history as H
-from ..operators import metrics as M
-from ..plans.features import BATCH_SIZE, HEAD, join_cached_features
-from ..plans.images import accepted
+from ..plans.features import BATCH_SIZE, HEAD
+from ..plans.images import accepted_keys
+from ..schema import FEATURE_CACHE_SCHEMA
 from ..sources import feature_cache as FC
-from .batches import Batcher
-from .runner import folders_for, run_to_end, table_stream
-
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("batch_no", T.LongType()),
-    T.StructField("n", T.IntegerType()),
-    T.StructField("epoch", T.LongType()),
-    T.StructField("batch_in_epoch", T.LongType()),
-    T.StructField("accuracy", T.DoubleType()),
-    T.StructField("loss", T.DoubleType()),
-    T.StructField("precision", T.DoubleType()),
-    T.StructField("recall", T.DoubleType()),
-    T.StructField("f1", T.DoubleType()),
-    T.StructField("tag", T.StringType()),
-])
-
-NUM_CLASSES = 10
-
-
-class BatchTrainer:
-    """Fits, scores and records one logical batch; writes model and history at tagged batches."""
-
-    def __init__(self, root: str, total_rows: int, batch_size: int, rounds: int, batcher: Batcher):
-        self.root = root
-        self.batches_per_epoch = max(1, -(-total_rows // batch_size))
-        self.interval_batch = total_rows // batch_size
-        self.rounds = rounds
-        self.batcher = batcher
-        self.pending: list[dict] = []
-
-    def __call__(self, batch_id: int, rows: DataFrame) -> Row:
-        spark = rows.sparkSession
-        rows = rows.select("label", "features").persist()
-        try:
-            model = BT.fit(rows, NUM_CLASSES, self.rounds)
-            scored = BT.predict(model, rows, ["label"]).withColumn("_batch", F.lit(batch_id))
-            metrics = M.summary(M.group_metrics(M.confusion_cells(scored, ["_batch"]), ["_batch"]), ["_batch"])
-            n = batch_id + 1
-            b = self.batches_per_epoch
-            k, e = (n - 1) % b + 1, n // b
-            tag = H.checkpoint_tag(F.lit(e), F.lit(k), F.lit(b), F.lit(1), F.lit(self.interval_batch))
-            m = metrics.select("n", "accuracy", "loss", "precision", "recall", "f1", tag.alias("tag")).first()
-        finally:
-            rows.unpersist()
-        record = dict(batch_no=n, n=int(m["n"]), epoch=e, batch_in_epoch=k, accuracy=m["accuracy"],
-                      loss=m["loss"], precision=m["precision"], recall=m["recall"], f1=m["f1"], tag=m["tag"])
-        self.pending.append(record)
-        if record["tag"] is not None:
-            self._checkpoint(spark, model, record["tag"])
-        return Row(**record)
-
-    def _checkpoint(self, spark: SparkSession, model, tag: str) -> None:
-        base = f"{self.root}/checkpoints/{tag}"
-        BT.save(model, f"{base}/model")
-        earlier = self.batcher.records(spark)
-        now = spark.createDataFrame([tuple(r[f] for f in HISTORY_SCHEMA.names) for r in self.pending],
-                                    HISTORY_SCHEMA)
-        history = earlier.join(now.select("batch_no"), "batch_no", "left_anti").unionByName(now)
-        history.write.mode("overwrite").parquet(f"{base}/history")
+from .checkpoints import Checkpoints
+from .runner import append_parquet, folders_for, read_sink, run_to_end, table_stream
+from .training_run import resume_run, start_run
 
 
 def stream_train_gbt(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      feature_head: str = HEAD, split: str = "train", batch_size: int = 128,
                      rounds: int = BT.ROUNDS, cache_batch_size: int = BATCH_SIZE,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Train boosted trees on each streamed batch of cached features; return the per-batch history.
+                     max_files_per_trigger: int | None = None, stop_after: int | None = None) -> DataFrame:
+    """Train boosted trees on each batch of the streamed feature cache for one epoch; return the per-batch history.
 
-    ``batch_size`` is the training batch; ``cache_batch_size`` selects the cache slice written with that batch
-    size.
+    ``batch_size`` is the training batch; ``cache_batch_size`` selects the cache slice written with that batch size.
+    Checkpoints are due at the end of the epoch and every N div ``batch_size`` batches, where N counts the usable rows.
+    With the same ``out_dir``, a stopped run goes on from its newest complete checkpoint.
     """
     folders = folders_for(spark, "stream_train_gbt", out_dir)
-    root = folders.sink.rstrip("/")
-    total = join_cached_features(spark, tables_dir, feature_head, split, cache_batch_size).count()
-    images = (accepted(spark, tables_dir, split).where(F.col("sample_id").isNotNull())
-              .select("sample_id", "path", "label").persist())
-
-    def usable_rows(batch: DataFrame) -> DataFrame:
-        newest = FC.newest_writes(FC.cache_slice(batch, feature_head, split, cache_batch_size))
-        hits, _ = FC.split_usable(images, newest)
-        return hits.select("sample_id", "label", "features", F.col("batch_id").alias("cache_batch"))
-
-    batcher = Batcher(folders, batch_size, callback=lambda k, rows: None, order=["cache_batch", "sample_id"],
-                      prepare=usable_rows, record_schema=HISTORY_SCHEMA)
-    batcher.callback = BatchTrainer(root, total, batch_size, rounds, batcher)
-    try:
+    if not Checkpoints(spark, folders.sink).complete():
+        arrivals = folders.within("arrivals")
         stream = table_stream(spark, tables_dir, "feature_cache", max_files_per_trigger)
-        writer = stream.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(batcher.handle)
-        run_to_end(writer)
-        batcher.flush(spark)
-    finally:
-        images.unpersist()
-    history = batcher.records(spark)
-    history.write.mode("overwrite").parquet(f"{root}/history")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history")
+        run_to_end(append_parquet(FC.cache_slice(stream, feature_head, split, cache_batch_size), arrivals))
+        newest = FC.newest_writes(read_sink(spark, arrivals, FEATURE_CACHE_SCHEMA))
+        images = accepted_keys(spark, tables_dir, split).where("sample_id is not null").select(
+            "sample_id", "path", "label")
+        rows = FC.split_usable(images, newest)[0].select("batch_id", "sample_id", "path", "label", "features").persist()
+        try:
+            start_run(spark, folders.sink, rows, {
+                "learner": "gbt", "rounds": rounds, "batch_size": batch_size, "epochs": 1, "interval": 1,
+                "interval_batch": rows.agg(F.floor(F.count("*") / batch_size)).first()[0],
+                "order": ["batch_id", "sample_id", "path"]})
+        finally:
+            rows.unpersist()
+    return resume_run(spark, folders.sink, stop_after)

@@ -1,20 +1,23 @@
 """Running training metrics over the training log read as a stream.
 
-Ticks can arrive out of ``batch_time`` order and replayed ticks arrive again as exact copies.  A late tick
-moves the batch number and running mean of every later tick of its run, so an incremental per-run mean would be
-wrong as soon as one tick arrives late.  The stream therefore keeps, across triggers, the deduplication state
-of the ticks it has seen and the table of distinct ticks; the batch numbers and running means are recomputed
-from that table with the distributed running sums of the batch report, so the result does not depend on
-trigger sizes or arrival order and a replayed tick changes nothing.
+Ticks can arrive out of ``batch_time`` order and replayed ticks arrive again as exact copies.  A late tick moves the
+batch number and running means of every later tick of its run.  So the stream keeps partial sums per run and hour:
+each trigger adds those of its new ticks, and a late tick changes one hour's sums.  The place of a tick is the sum of
+all earlier hours of its run plus its place within its own hour, which has few ticks.  Nothing orders whole runs,
+and the result does not depend on trigger sizes or the order of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..operators import history as H
-from ..schema import TRAIN_LOG_SCHEMA
-from .runner import append_parquet, folders_for, read_sink, row_key, run_to_end, table_stream
+from ..operators.sequence import running_mean
+from .runner import folders_for, row_key, run_to_end, table_stream
+
+HOUR = ["run_id", "hour"]
+SUMS = ["ticks", *[f"{kind}_{m}" for m in H.METRICS for kind in ("sum", "cnt", "nan")]]
 
 
 def distinct_ticks(stream: DataFrame) -> DataFrame:
@@ -22,12 +25,43 @@ def distinct_ticks(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_tick_key", row_key(stream)).dropDuplicates(["_tick_key"]).drop("_tick_key")
 
 
+def _partial_sums() -> dict:
+    """For each of ``SUMS`` its aggregate over ticks: nulls are left out, and NaN is only counted."""
+    sums = {"ticks": F.count(F.lit(1))}
+    for m in H.METRICS:
+        value = F.col(m)
+        sums |= {f"sum_{m}": F.coalesce(F.sum(F.when(~F.isnan(value), value)), F.lit(0.0)),
+                 f"cnt_{m}": F.count(value), f"nan_{m}": F.count(F.when(F.isnan(value), 1))}
+    return sums
+
+
+def _add(root: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ticks = batch.where("rows > 0").withColumn("hour", F.date_trunc("hour", "batch_time")).persist()
+        try:
+            ticks.write.mode("overwrite").parquet(f"{root}/ticks/trigger={batch_id}")
+            (ticks.groupBy(*HOUR).agg(*[c.alias(name) for name, c in _partial_sums().items()])
+             .write.mode("overwrite").parquet(f"{root}/sums/trigger={batch_id}"))
+        finally:
+            ticks.unpersist()
+    return handle
+
+
 def stream_running_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per run and kept tick: batch number and the running mean of each logged metric so far."""
     folders = folders_for(spark, "stream_running_metrics", out_dir)
-    stream = table_stream(spark, tables_dir, "train_log", max_files_per_trigger)
-    run_to_end(append_parquet(distinct_ticks(stream), folders))
-    ticks = read_sink(spark, folders, TRAIN_LOG_SCHEMA)
-    numbered = H.number_ticks(ticks)
-    return numbered.select("run_id", "batch_no", "batch_time", *[f"smooth_{m}" for m in H.METRICS])
+    stream = distinct_ticks(table_stream(spark, tables_dir, "train_log", max_files_per_trigger))
+    run_to_end(stream.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_add(folders.sink)))
+    ticks, sums = (spark.read.parquet(f"{folders.sink}/{name}") for name in ("ticks", "sums"))
+
+    earlier = Window.partitionBy("run_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in SUMS]).select(
+        *HOUR, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in SUMS])
+    so_far = (Window.partitionBy(*HOUR).orderBy(*[F.col(c).asc_nulls_first() for c in H.ORDER])
+              .rowsBetween(Window.unboundedPreceding, 0))
+    placed = ticks.select(*HOUR, "batch_time", *[c.over(so_far).alias(name) for name, c in _partial_sums().items()])
+    total = placed.join(before, HOUR).select(
+        "run_id", "batch_time", *[(F.col(c) + F.col(f"before_{c}")).alias(c) for c in SUMS])
+    return total.select("run_id", F.col("ticks").alias("batch_no"), "batch_time",
+                        *[running_mean("", m).alias(f"smooth_{m}") for m in H.METRICS])

@@ -95,6 +95,8 @@ def test_every_accepted_file_is_exported(spark, sorted_files, tmp_path):
     got = {r["rel_path"]: list(r["pixels"]) for r in images.export_images(spark, tables, str(tmp_path / "out")).collect()}
     want = {r["path"].removeprefix(DATASET_ROOT + "/"): list(r["pixels"]) for r in images.accepted(spark, tables).collect()}
     assert got == want and any("/_" in p for p in got)
+    with pytest.raises(ValueError):
+        images.export_images(spark, tables, f"{DATASET_ROOT}/")
 
 
 def test_empty_listing_gives_empty_results(spark, sorted_files, tmp_path):

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from batchvision.plans import epochs, images, producer, transforms
+from batchvision.plans import epochs, images, models, producer, transforms
 from batchvision.plans.sql import reference_sql
 from batchvision.session import read_table
 from batchvision.sources import wire as W
@@ -218,3 +218,28 @@ def test_earlier_copy_in_a_later_trigger_counts(spark, tmp_path):
         got = SW.consume_wire_stream(spark, tables, out_dir=out).collect()
     assert [r["received_at"] for r in got] == [datetime(2024, 1, 1, 0, 0, 1)]
     assert [r["reason"] for r in SW.quarantine(spark, out, "lines").collect()] == ["bad_json", "bad_json"]
+
+
+def test_scores_of_the_wire_stream(spark, odd, tmp_path):
+    model = f"{tmp_path}/model"
+    models.gbt_train(spark, odd, model, rounds=3)
+    lines = read_table(spark, odd, "wire_lines")
+    lines.repartition(5).write.parquet(f"{tmp_path}/wire_lines.parquet")
+    whole = SW.score_wire_stream(spark, odd, model, f"{tmp_path}/whole").collect()
+    # one file at a time; then the files arrive again and a restart finds copies only
+    parts = dict(model_path=model, out_dir=f"{tmp_path}/parts", max_files_per_trigger=1)
+    assert sorted(SW.score_wire_stream(spark, str(tmp_path), **parts).collect()) == sorted(whole)
+    lines.write.mode("append").parquet(f"{tmp_path}/wire_lines.parquet")
+    assert sorted(SW.score_wire_stream(spark, str(tmp_path), **parts).collect()) == sorted(whole)
+
+    key = ["sender", "received_at", "row_in_batch", "label"]
+    samples = SW.consume_wire_stream(spark, odd).collect()
+    assert sorted(tuple(r[k] for k in key) for r in whole) == sorted(tuple(r[k] for k in key) for r in samples)
+    pixels = {tuple(r[k] for k in key[:3]): tuple(r["pixels"]) for r in samples}
+    scores = {}
+    for r in whole:
+        assert len(r["probability"]) == 10 and math.isclose(sum(r["probability"]), 1, abs_tol=1e-9)
+        assert r["prediction"] == r["probability"].index(max(r["probability"]))
+        assert scores.setdefault(pixels[tuple(r[k] for k in key[:3])], r["probability"]) == r["probability"]
+    assert sum(r["label"] == r["prediction"] for r in whole) >= 0.5 * len(whole)
+    assert SW.quarantine(spark, f"{tmp_path}/whole").count() == SW.quarantine(spark, f"{tmp_path}/parts").count()
