@@ -13,6 +13,7 @@ from ..session import work_dir
 
 # Bytes of text that the array code of one task works on at a time; its arrays take about 30 times as much.
 SLICE_BYTES = 1 << 20
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Scratch:
@@ -28,10 +29,14 @@ class Scratch:
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
-        # Shuffle files of finished steps stay until the driver's memory is cleaned; over a chain of steps they
-        # would add up to several times the input.
-        self.spark._jvm.System.gc()
+        # The table replaces the shuffle files of its query; over a chain of steps they would add up to several times
+        # the input.
+        before = self.spark.conf.get(_CLEAN_UP, "false")
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:

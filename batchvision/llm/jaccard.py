@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +18,8 @@ _U = np.uint64
 PIVOTS = 512  # documents of a region that its others are compared with in one pass
 FEW = 16  # the same as long as passes find links, so that groups are linked before many pairs are compared
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
-CELLS = 1 << 20  # of the table that tells common shingles from rare ones
-NEEDED_CELLS = 1 << 21  # of the table that tells which sets a pass has to bring
+SAMPLED = 5 / 16  # of all shingles, by hash, are counted first; more than the share that may differ
+CELLS = 1 << 21  # of the table that tells which sets may have partners
 
 # Words are everything between ASCII white space; A-Z count as a-z.
 _IN_WORD = np.array([b not in (32, *range(9, 14)) for b in range(256)])
@@ -40,71 +42,79 @@ def _sets(batch: pa.RecordBatch, size: int):
     return sets, n, keys.view(np.int64)
 
 
-def _describe(size: int):
-    """Per text its set's key, size and parts; the first text of a slice also tells which shingles are common in it."""
+def _sampled(shingles_: np.ndarray) -> np.ndarray:
+    return shingles_ % _U(1 << 16) < _U(int(SAMPLED * (1 << 16)))
+
+
+def _describe(size: int, percent: int):
+    """Per text its set's key and size, and how many of its sampled shingles must be shared if it has a partner."""
     def run(batches):
         for batch in byte_slices(batches, "text"):
             sets, n, keys = _sets(batch, size)
-            all_ = np.concatenate([*sets, np.zeros(0, _U)])
-            owner = np.repeat(np.arange(len(sets)), n)
-            parts = np.bincount(owner * PARTS + (all_ >> _U(57)).astype(np.int64), minlength=len(sets) * PARTS)
-            parts = np.minimum(parts, 65535).astype("<u2").reshape(-1, PARTS)
-            _, once = np.unique(keys, return_index=True)
-            flat = np.sort(np.concatenate([*(sets[i] for i in once), np.zeros(0, _U)]))
-            first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])) if len(flat) else np.zeros(0, int)
-            count = np.diff(np.append(first, len(flat)))
-            often = count >= 3
-            common = [None] * len(keys)
-            if often.any():
-                common[0] = [{"cell": int(c), "n": int(k)} for c, k in
-                             zip(flat[first[often]] % _U(CELLS), count[often])]
-            kind = pa.list_(pa.struct([("cell", pa.int64()), ("n", pa.int64())]))
+            sampled = np.array([np.count_nonzero(_sampled(s)) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(keys), pa.array([p.tobytes() for p in parts], pa.binary()),
-                 pa.array(common, kind)], ["id", "n", "set", "parts", "common"])
+                [batch.column("id"), pa.array(n), pa.array(keys), pa.array(sampled - n * (100 - percent) // 100)],
+                ["id", "n", "set", "least"])
     return run
 
 
-def _regions(size: int, percent: int, rank: np.ndarray):
-    """The pivots (single shingles) to whose regions each set belongs."""
+def _sample(size: int):
+    """The sampled shingles of each distinct set of a task."""
     def run(batches):
         seen = set()
         for batch in byte_slices(batches, "text"):
             sets, n, keys = _sets(batch, size)
-            pivots, owners = [], []
-            for s, key in zip(sets, keys.tolist()):
-                if len(s) and key not in seen:
-                    seen.add(key)
-                    near = len(s) - (len(s) * percent + 99) // 100 + 1
-                    order = (s >> _U(6)) | (rank[s % _U(CELLS)] << _U(58))
-                    pivots.append(np.partition(order, near - 1)[:near] if near < len(s) else order)
-                    owners.append((key, len(s), near))
-            if pivots:
-                owner, sizes, near = np.array(owners, np.int64).T
+            take = [i for i in np.flatnonzero(n) if keys[i] not in seen and not seen.add(keys[i])]
+            if take:
+                found = [sets[i][_sampled(sets[i])] for i in take]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(pivots).view(np.int64)), pa.array(np.repeat(owner, near)),
-                     pa.array(np.repeat(sizes, near))], ["region", "set", "n"])
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(keys[take], [*map(len, found)]))],
+                    ["shingle", "set"])
     return run
 
 
+def _shared(batches):
+    """Of rows sorted by shingle and set, each row once whose shingle is in other sets too."""
+    held, follows = np.zeros((2, 0), np.int64), False
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            rows = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("shingle", "set")])], 1)
+        if not rows.size:
+            continue
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]
+        next_ = rows[0, 1:] == rows[0, :-1]
+        before, after = np.append(follows, next_), np.append(next_, False)
+        end = rows.shape[1] - (batch is not None)  # the last row waits for the one after it
+        found = rows[:, :end][:, (before | after)[:end]]
+        held, follows = rows[:, -1:], before[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["shingle", "set"])
+
+
 def _bring(size: int, needed: np.ndarray):
-    """The shingles of the sets that may be needed, once per task, as sorted 40-bit hashes."""
+    """The shingles of the sets that may be needed, once per task."""
     def run(batches):
         seen = set()
         for batch in byte_slices(batches, "text"):
             sets, n, keys = _sets(batch, size)
-            take = [i for i in np.flatnonzero(needed[keys.view(_U) % _U(NEEDED_CELLS)] & (n > 0))
+            take = [i for i in np.flatnonzero(needed[keys.view(_U) % _U(CELLS)] & (n > 0))
                     if keys[i] not in seen and not seen.add(keys[i])]
             if take:
-                items = [(sets[i] >> _U(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for i in take]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[take]), pa.array(items)], ["set", "items"])
+                parts = [np.minimum(np.bincount((sets[i] >> _U(57)).astype(np.int64), minlength=PARTS), 65535)
+                         .astype("<u2").tobytes() for i in take]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[take]), pa.array(n[take]), pa.array(parts), pa.array([sets[i].tobytes() for i in take])],
+                    ["set", "n", "parts", "items"])
     return run
 
 
-def _items(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(_U).ravel()
+def _list_items(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(b"".join(part.column("items").to_pylist()), np.int64)),
+                 pa.array(np.repeat(part.column("set").to_numpy(), part.column("n").to_numpy()))], ["shingle", "set"])
 
 
 def _overlap(batches):
@@ -113,8 +123,8 @@ def _overlap(batches):
         last, one, both, all_ = None, None, [], []
         for a, own, other in zip(*(batch.column(c).to_pylist() for c in ("a", "own", "other"))):
             if a != last:
-                last, one = a, _items(own)
-            two = _items(other)
+                last, one = a, np.frombuffer(own, _U)
+            two = np.frombuffer(other, _U)
             same = len(np.intersect1d(one, two, assume_unique=True))
             both.append(same)
             all_.append(len(one) + len(two) - same)
@@ -127,42 +137,6 @@ def _difference(n: int, percent: int) -> float:
     return n * (100 - percent) / (100 + percent)
 
 
-def _pivot_pairs(batches):
-    """From members sorted by region, pairs of each one with the region's first (region null).
-
-    Regions of three or more also give their members (region, first, member) for the next level.
-    """
-    region = last = None
-    for batch in batches:
-        rows = []
-        for r, s in zip(batch.column("region").to_pylist(), batch.column("set").to_pylist()):
-            if r != region:
-                region, pivot, last, found = r, s, s, 0
-            elif s != last:
-                found += 1
-                rows.append((None, pivot, s))
-                if found == 2:
-                    rows.append((r, pivot, last))
-                if found >= 2:
-                    rows.append((r, pivot, s))
-                last = s
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["region", "a", "b"])
-
-
-def _close_pairs(percent: int):
-    """Pairs (a, b) whose parts do not rule out a link."""
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64)
-                        for c in ("own", "other"))
-                n = (batch.column("n").to_numpy() + batch.column("m").to_numpy())
-                keep = np.abs(a - b).sum(1) <= _difference(n, percent) + 1e-6
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
-    return run
-
-
 def _divide_regions(percent: int, pivots: int, divide: bool):
     """Compare the members of each region with its first ``pivots``; the others are left for the next level.
 
@@ -207,17 +181,51 @@ def _divide_regions(percent: int, pivots: int, divide: bool):
     return run
 
 
-def _bring_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingles of the wanted sets (and of a few others), from one pass over the texts."""
-    cells = (wanted.select(F.col("set").bitwiseAND(F.lit(NEEDED_CELLS - 1)).alias("cell")).distinct().toPandas())
-    needed = np.zeros(NEEDED_CELLS, bool)  # at most NEEDED_CELLS cells
+def _candidates(texts: DataFrame, described: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The sets that may have a partner, with their shingles and parts.
+
+    A set can hold only a few shingles that a linked set lacks.  If more of its sampled shingles are in no other set,
+    it is alone.
+    """
+    shared = (texts.mapInArrow(_sample(shingle_words), "shingle long, set long").repartition("shingle")
+              .sortWithinPartitions("shingle", "set").mapInArrow(_shared, "shingle long, set long")
+              .groupBy("set").agg(F.count("*").alias("shared")))
+    least = described.where("n > 0").select("set", "least").distinct()
+    wanted = scratch.table(least.join(shared, "set", "left").where("coalesce(shared, 0) >= least").select("set"), "wanted")
+    cells = wanted.select(F.col("set").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).distinct().toPandas()
+    needed = np.zeros(CELLS, bool)  # at most CELLS cells
     needed[cells["cell"].to_numpy(np.int64)] = True
-    return (texts.mapInArrow(_bring(shingle_words, needed), "set long, items binary")
-            .groupBy("set").agg(F.first("items").alias("items")))
+    brought = texts.mapInArrow(_bring(shingle_words, needed), "set long, n long, parts binary, items binary")
+    items = scratch.table(brought.join(wanted, "set", "semi").groupBy("set").agg(
+        *[F.first(c).alias(c) for c in ("n", "parts", "items")]), "items")
+    scratch.drop("wanted")
+    return items
+
 
+def _regions(items: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The regions (single shingles) in which linked sets meet, and their members.
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    The shingles of each set are put into one global order, those of no other set first.  Two linked sets share one
+    of their first shingles, and for the smaller one it is among even fewer.  Regions with the same members are one.
+    """
+    shared = (items.select("set", "n", "items").mapInArrow(_list_items, "shingle long, set long").repartition("shingle")
+              .sortWithinPartitions("shingle", "set").mapInArrow(_shared, "shingle long, set long"))
+    own = Window.partitionBy("set")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("shingle")) - 1
+    members = scratch.table(
+        shared.join(items.select("set", "n"), "set").withColumn("place", place)
+        .where(F.col("place") <= F.col("n") * (100 - percent) / 100)
+        .select(F.col("shingle").alias("region"), "set", (F.col("place") <= _difference(F.col("n"), percent)).alias("early")),
+        "members")
+    hashes = [F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"hash{i}") for i in (0, 1)]
+    regions = (members.groupBy("region").agg(F.count("*").alias("size"), F.max("early").alias("early"), *hashes)
+               .where("size > 1 and early").groupBy("size", "hash0", "hash1").agg(F.min("region").alias("region")))
+    return members.join(regions.select("region"), "region").select("region", "set")
+
+
+def _linked(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    sets = items.select("set", "items")
     return (pairs.join(sets.toDF("b", "other"), "b").join(sets.toDF("a", "own"), "a")
             .select("a", "b", "own", "other").mapInArrow(_overlap, "a long, b long, both long, all long")
             .where(F.col("both") * 100 >= F.col("all") * percent).select("a", "b"))
@@ -229,17 +237,16 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     The join works in the metric space of the Jaccard distance and finds every link between different sets:
 
-    1. Single shingles are the first pivots.  A set is nearest to the shingles that it holds, and lies in the
-       region of the first of them in one global order (rare ones first).  A partner within the distance lacks at
-       most a fixed part of the set, so the set is also put into the regions of so many following shingles.
-    2. In each region, the first document is a pivot: all others are compared with it exactly.  That links most
-       groups.
+    1. Random documents all have the distance 1, so whole documents would be poor first pivots.  Single shingles that
+       several sets hold are the first pivots, and each set lies in the regions of a few of them.  Sets that share
+       too little with all others together are left out before.
+    2. In each region, documents are pivots: all others are compared with the first one, which links most groups.
     3. Regions that still have documents of different components go through further pivots, and are divided by
        the distances to a pivot.  By the triangle inequality, partners differ there by no more than the link
        distance, so documents near a border also join the next part.  This repeats until no document is left over.
 
     Equal sets are one member throughout, and large groups are compared with their pivots only, so the work grows
-    with the members of a group, not with its pairs.  Sets are told apart by 64-bit hashes.
+    with the members of a group, not with its pairs.  Shingles and sets are told apart by 64-bit hashes.
 
     Returns one row per input row: the id, ``n_shingles`` and ``component_id`` (the smallest id that is reachable
     by links, itself included).  A text with fewer words than a shingle has them as its only one; a null text or
@@ -247,65 +254,42 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     an empty result.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
-    id_type = docs.schema[id_col].dataType
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    described = scratch.table(texts.mapInArrow(_describe(shingle_words), T.StructType([
-        T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
-        T.StructField("parts", T.BinaryType()),
-        T.StructField("common", T.ArrayType(T.StructType([T.StructField("cell", T.LongType()),
-                                                          T.StructField("n", T.LongType())])))])), "sets")
-    common = (described.select(F.inline("common")).groupBy("cell").agg(F.log2(F.sum("n")).cast("long").alias("rank"))
-              .toPandas())  # at most CELLS rows
-    rank = np.zeros(CELLS, _U)
-    rank[common["cell"].to_numpy(np.int64)] = common["rank"].to_numpy(np.int64).astype(_U)
-
-    sets = scratch.table(described.where("n > 0").groupBy("set").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("parts").alias("parts")), "distinct")
-
-    members = texts.mapInArrow(_regions(shingle_words, percent, rank), "region long, set long")
-    compared = scratch.table(members.repartition("region").sortWithinPartitions("region", "set")
-                             .mapInArrow(_pivot_pairs, "region long, a long, b long"), "compared0")
-    parts = sets.select("set", "n", "parts")
-    pairs = scratch.table(
-        compared.where("region is null").select("a", "b").distinct()
-        .join(parts.toDF("a", "n", "own"), "a").join(parts.toDF("b", "m", "other"), "b")
-        .mapInArrow(_close_pairs(percent), "a long, b long"), "pairs0")
-    ends = F.explode(F.array("a", "b")).alias("set")
-    items = scratch.table(_bring_sets(texts, pairs.select(ends), shingle_words), "items0")
-    links = scratch.table(_linked(pairs, items, percent), "links0")
-    scratch.drop("items0")
-    labels = components(links, scratch, "components0")
-    members = (compared.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("set"))
-               .distinct())
-    level, linking = 0, True
-    while True:
-        level += 1
-        named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
-            "component", F.coalesce("component", "set"))
+    described = scratch.table(texts.mapInArrow(_describe(shingle_words, percent), T.StructType([
+        T.StructField("id", docs.schema[id_col].dataType),
+        *(T.StructField(c, T.LongType()) for c in ("n", "set", "least"))])), "sets")
+    items = _candidates(texts, described, shingle_words, percent, scratch)
+    members = _regions(items, percent, scratch)
+    labels = items.select("set", F.col("set").alias("component"))
+    level, pivots = 0, 1
+    while not members.isEmpty():
+        named = members.join(labels, "set")
         mixed = (named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("region"))
         compared = scratch.table(
-            named.join(mixed, "region").join(parts, "set").repartition("region").sortWithinPartitions("region", "set")
+            named.join(mixed, "region").join(items.select("set", "n", "parts"), "set")
+            .repartition("region").sortWithinPartitions("region", "set")
             .select("region", "set", "n", "component", "parts")
-            .mapInArrow(_divide_regions(percent, FEW if linking else PIVOTS, not linking),
-                        "region long, a long, b long"), f"compared{level}")
+            .mapInArrow(_divide_regions(percent, pivots, pivots == PIVOTS), "region long, a long, b long"),
+            f"compared{level}")
+        scratch.drop(f"compared{level - 1}" if level else "members")
         pairs = compared.where("region is null").select("a", "b").distinct()
         members = compared.where("region is not null").select("region", F.col("a").alias("set"))
-        if level == 1:  # later levels compare only members that are left over here
-            wanted = pairs.select(ends).union(members.select("set"))
-            items = scratch.table(_bring_sets(texts, wanted, shingle_words), "items1")
         found = scratch.table(_linked(pairs, items, percent), f"links{level}")
-        linking = not found.isEmpty()
-        if linking:
-            links = links.union(found)
-            labels = components(links, scratch, f"components{level}")
-        if members.isEmpty():
-            break
-
-    first = (sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left")
+        pivots = PIVOTS if found.isEmpty() else FEW
+        if pivots == FEW:
+            ends = [labels.toDF(c, f"component_{c}") for c in ("a", "b")]
+            merged = components(found.join(ends[0], "a").join(ends[1], "b").select(
+                F.col("component_a").alias("a"), F.col("component_b").alias("b")), scratch, f"merged{level}")
+            labels = scratch.table(labels.join(merged.toDF("component", "lowest"), "component", "left").select(
+                "set", F.coalesce("lowest", "component").alias("component")), f"labels{level}")
+        level += 1
+
+    first = (described.where("n > 0").groupBy("set").agg(F.min("id").alias("id")).join(labels, "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     smallest = first.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = first.join(smallest, "component").select("set", "component_id")
+    classes = scratch.table(first.join(smallest, "component").select("set", "component_id"), "classes")
+    scratch.drop("items")
     return described.join(classes, "set", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
