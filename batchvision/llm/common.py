@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,13 @@ class Scratch:
     removes a table of this run as soon as no later step reads it.
     """
 
+    _made: list[list[Scratch]] = []
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = work_dir(spark, name)
+        for made in self._made:
+            made.append(self)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
@@ -39,8 +44,20 @@ class Scratch:
             self.spark.conf.set(_CLEAN_UP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+    @classmethod
+    @contextmanager
+    def temporary(cls) -> Iterator[None]:
+        """Remove all tables of the operators called inside at the end, when their results have been written."""
+        cls._made.append([])
+        try:
+            yield
+        finally:
+            for scratch in cls._made.pop():
+                scratch.drop()
+
+    def drop(self, name: str = "") -> None:
+        """Remove a table of this run, or all of them."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}".rstrip("/"))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

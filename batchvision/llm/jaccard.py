@@ -16,7 +16,8 @@ from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
 PIVOTS = 512  # documents of a region that its others are compared with in one pass
-FEW = 16  # the same as long as passes find links, so that groups are linked before many pairs are compared
+FEW = 16  # the same as long as passes find many links, so that groups are linked before many pairs are compared
+LARGE = 8  # times PIVOTS are the members of a region that is divided
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 SAMPLED = 5 / 16  # of all shingles, by hash, are counted first; more than the share that may differ
 CELLS = 1 << 21  # of the table that tells which sets may have partners
@@ -137,12 +138,12 @@ def _difference(n: int, percent: int) -> float:
     return n * (100 - percent) / (100 + percent)
 
 
-def _divide_regions(percent: int, pivots: int, divide: bool):
+def _divide_regions(percent: int, pivots: int):
     """Compare the members of each region with its first ``pivots``; the others are left for the next level.
 
     Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound
     it from below.  Pairs of different components that may link go on to the exact comparison (region null).
-    Members beyond the pivots stay in their region or, to ``divide`` it, are put into rings by their distances to
+    Members beyond the pivots stay in their region or, if it is large, are put into rings by their distances to
     the empty set and to the first pivot.  By the triangle inequality, partners lie in the same ring or the next
     one, and each member also joins the next rings.
     """
@@ -153,8 +154,8 @@ def _divide_regions(percent: int, pivots: int, divide: bool):
         held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 3), np.int64)
         for batch in batches:
             pairs, rest = set(), []
-            columns = [batch.column(c).to_pylist() for c in ("region", "set", "n", "component", "parts")]
-            for r, s, n, c, parts in zip(*columns):
+            columns = [batch.column(c).to_pylist() for c in ("region", "set", "n", "component", "parts", "size")]
+            for r, s, n, c, parts, members in zip(*columns):
                 if r != region:
                     region, last, count = r, None, 0
                 if s == last:
@@ -167,14 +168,14 @@ def _divide_regions(percent: int, pivots: int, divide: bool):
                 if count < pivots:
                     held[count], about[count] = x, (s, n, c)
                     count += 1
-                elif not divide:
+                elif members <= LARGE * PIVOTS or pivots < PIVOTS:
                     rest.append((r, s, n))
                 else:
-                    size = int(np.log(n) / step + 1e-9)
-                    for i in (size, size + 1):
+                    ring = int(np.log(n) / step + 1e-9)
+                    for i in (ring, ring + 1):
                         width = _difference(2 * (100 / percent) ** (i + 1), percent) + 1
-                        ring = int(apart[0] / width)
-                        rest += [(hash((r, i, j)), s, n) for j in (ring, ring + 1)]
+                        near = int(apart[0] / width)
+                        rest += [(hash((r, i, j)), s, n) for j in (near, near + 1)]
             rows = [(None, a, b) for a, b in sorted(pairs)] + rest
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["region", "a", "b"])
@@ -264,20 +265,21 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     level, pivots = 0, 1
     while not members.isEmpty():
         named = members.join(labels, "set")
-        mixed = (named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("region"))
+        mixed = (named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.count("*").alias("size")).where("low < high").select("region", "size"))
         compared = scratch.table(
             named.join(mixed, "region").join(items.select("set", "n", "parts"), "set")
             .repartition("region").sortWithinPartitions("region", "set")
-            .select("region", "set", "n", "component", "parts")
-            .mapInArrow(_divide_regions(percent, pivots, pivots == PIVOTS), "region long, a long, b long"),
+            .select("region", "set", "n", "component", "parts", "size")
+            .mapInArrow(_divide_regions(percent, pivots), "region long, a long, b long"),
             f"compared{level}")
         scratch.drop(f"compared{level - 1}" if level else "members")
         pairs = compared.where("region is null").select("a", "b").distinct()
         members = compared.where("region is not null").select("region", F.col("a").alias("set"))
         found = scratch.table(_linked(pairs, items, percent), f"links{level}")
-        pivots = PIVOTS if found.isEmpty() else FEW
-        if pivots == FEW:
+        links = found.count()
+        pivots = FEW if pivots < PIVOTS and links > members.count() / 50 else PIVOTS
+        if links:
             ends = [labels.toDF(c, f"component_{c}") for c in ("a", "b")]
             merged = components(found.join(ends[0], "a").join(ends[1], "b").select(
                 F.col("component_a").alias("a"), F.col("component_b").alias("b")), scratch, f"merged{level}")
