@@ -16,7 +16,8 @@ from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
 PIVOTS = 512  # documents of a region that its others are compared with in one pass
-FEW = 16  # the same as long as passes find many links, so that groups are linked before many pairs are compared
+MORE = 16  # times as many components are pivots in each of the first passes, while fewer and fewer are left
+FIRST = 16  # regions of each set are known everywhere, so that two sets are compared in one of their regions only
 LARGE = 8  # times PIVOTS are the members of a region that is divided
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 SAMPLED = 5 / 16  # of all shingles, by hash, are counted first; more than the share that may differ
@@ -138,11 +139,53 @@ def _difference(n: int, percent: int) -> float:
     return n * (100 - percent) / (100 + percent)
 
 
-def _divide_regions(percent: int, pivots: int):
-    """Compare the members of each region with its first ``pivots``; the others are left for the next level.
+def _probe_regions(percent: int, pivots: int):
+    """Compare the members of each region with one member each of its first ``pivots`` components.
+
+    Of every other component, only the member nearest to a pivot goes on to the exact comparison.  One link joins two
+    components, and all their other pairs are then not needed.
+    """
+    def run(batches):
+        region = component = None
+        held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 2), np.int64)
+        nearest, member, count = np.zeros(pivots, np.int64), np.zeros(pivots, np.int64), 0
+        far = np.iinfo(np.int64).max
+        for batch in batches:
+            pairs = set()
+
+            def close():
+                pairs.update((int(min(p, s)), int(max(p, s))) for p, s, d in zip(about[:, 0], member, nearest) if d < far)
+                nearest[:] = far
+
+            nearest[:] = far
+            for r, s, n, c, parts in zip(*(batch.column(x).to_pylist() for x in ("region", "set", "n", "component", "parts"))):
+                if r != region or c != component:
+                    close()
+                    x = np.frombuffer(parts, "<u2").astype(np.int64)
+                    count = 0 if r != region else min(count + opened, pivots)
+                    region, component, opened = r, c, count < pivots
+                    if opened:
+                        held[count], about[count] = x, (s, n)
+                elif count:
+                    x = np.frombuffer(parts, "<u2").astype(np.int64)
+                if count:
+                    apart = np.abs(held[:count] - x).sum(1)
+                    nearer = np.flatnonzero((apart <= _difference(about[:count, 1] + n, percent) + 1e-6)
+                                            & (apart < nearest[:count]))
+                    nearest[nearer], member[nearer] = apart[nearer], s
+            close()
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*sorted(pairs))], ["a", "b"])
+    return run
+
+
+def _divide_regions(percent: int):
+    """Compare the members of each region with its first ``PIVOTS``; the others are left for the next level.
 
     Sets are points whose distance is the number of shingles in which they differ; the sizes of their parts bound
-    it from below.  Pairs of different components that may link go on to the exact comparison (region null).
+    it from below.  Pairs of different components that may link go on to the exact comparison (region null), unless
+    both sets are known to meet in an earlier region too.
+    The largest component of a region comes last, and once all others have been pivots, the region is done.
     Members beyond the pivots stay in their region or, if it is large, are put into rings by their distances to
     the empty set and to the first pivot.  By the triangle inequality, partners lie in the same ring or the next
     one, and each member also joins the next rings.
@@ -151,11 +194,13 @@ def _divide_regions(percent: int, pivots: int):
 
     def run(batches):
         region = last = None
-        held, about = np.zeros((pivots, PARTS), np.int64), np.zeros((pivots, 3), np.int64)
+        held, about = np.zeros((PIVOTS, PARTS), np.int64), np.zeros((PIVOTS, 3), np.int64)
+        places = [frozenset()] * PIVOTS
         for batch in batches:
             pairs, rest = set(), []
-            columns = [batch.column(c).to_pylist() for c in ("region", "set", "n", "component", "parts", "size")]
-            for r, s, n, c, parts, members in zip(*columns):
+            columns = [batch.column(c).to_pylist()
+                       for c in ("region", "set", "n", "component", "parts", "size", "others", "first")]
+            for r, s, n, c, parts, members, others, first in zip(*columns):
                 if r != region:
                     region, last, count = r, None, 0
                 if s == last:
@@ -164,11 +209,17 @@ def _divide_regions(percent: int, pivots: int):
                 x = np.frombuffer(parts, "<u2").astype(np.int64)
                 apart = np.abs(held[:count] - x).sum(1)
                 near = (apart <= _difference(about[:count, 1] + n, percent) + 1e-6) & (about[:count, 2] != c)
-                pairs.update((int(p), s) for p in about[:count][near, 0])
-                if count < pivots:
-                    held[count], about[count] = x, (s, n, c)
+                first = frozenset(first)
+                for i in np.flatnonzero(near).tolist():
+                    if min(first & places[i], default=r) >= r:
+                        p = int(about[i, 0])
+                        pairs.add((min(p, s), max(p, s)))
+                if count < min(PIVOTS, others):
+                    held[count], about[count], places[count] = x, (s, n, c), first
                     count += 1
-                elif members <= LARGE * PIVOTS or pivots < PIVOTS:
+                elif others <= PIVOTS:
+                    continue
+                elif members <= LARGE * PIVOTS:
                     rest.append((r, s, n))
                 else:
                     ring = int(np.log(n) / step + 1e-9)
@@ -182,6 +233,17 @@ def _divide_regions(percent: int, pivots: int):
     return run
 
 
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of regions with several components; ``others`` of them are not in the region's largest one."""
+    named = members.join(labels, "set")
+    regions = (named.groupBy("region", "component").agg(F.count("*").alias("own")).groupBy("region")
+               .agg(F.sum("own").alias("size"), F.max(F.struct("own", "component")).alias("most"))
+               .select("region", "size", (F.col("size") - F.col("most.own")).alias("others"),
+                       F.col("most.component").alias("most")).where("others > 0"))
+    return named.join(regions, "region").select("region", "set", "component", "size", "others",
+                                                (F.col("component") == F.col("most")).alias("last"))
+
+
 def _candidates(texts: DataFrame, described: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
     """The sets that may have a partner, with their shingles and parts.
 
@@ -242,7 +304,8 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
        several sets hold are the first pivots, and each set lies in the regions of a few of them.  Sets that share
        too little with all others together are left out before.
     2. In each region, documents are pivots: all others are compared with the first one, which links most groups.
-    3. Regions that still have documents of different components go through further pivots, and are divided by
+       Further passes link whole components by their nearest documents.
+    3. Regions that still have documents of different components go through all pivots, and are divided by
        the distances to a pivot.  By the triangle inequality, partners differ there by no more than the link
        distance, so documents near a border also join the next part.  This repeats until no document is left over.
 
@@ -263,23 +326,28 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     members = _regions(items, percent, scratch)
     labels = items.select("set", F.col("set").alias("component"))
     level, pivots = 0, 1
-    while not members.isEmpty():
-        named = members.join(labels, "set")
-        mixed = (named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.count("*").alias("size")).where("low < high").select("region", "size"))
-        compared = scratch.table(
-            named.join(mixed, "region").join(items.select("set", "n", "parts"), "set")
-            .repartition("region").sortWithinPartitions("region", "set")
-            .select("region", "set", "n", "component", "parts", "size")
-            .mapInArrow(_divide_regions(percent, pivots), "region long, a long, b long"),
-            f"compared{level}")
+    while True:
+        mixed = scratch.table(_mixed(members, labels), f"mixed{level}")
         scratch.drop(f"compared{level - 1}" if level else "members")
-        pairs = compared.where("region is null").select("a", "b").distinct()
-        members = compared.where("region is not null").select("region", F.col("a").alias("set"))
-        found = scratch.table(_linked(pairs, items, percent), f"links{level}")
-        links = found.count()
-        pivots = FEW if pivots < PIVOTS and links > members.count() / 50 else PIVOTS
-        if links:
+        if level:
+            scratch.drop(f"mixed{level - 1}")
+        if mixed.isEmpty():
+            break
+        first = mixed.groupBy("set").agg(F.slice(F.array_sort(F.collect_set("region")), 1, FIRST).alias("first"))
+        rows = (mixed.join(items.select("set", "n", "parts"), "set").join(first, "set").repartition("region")
+                .sortWithinPartitions("region", "last", F.xxhash64("component", F.lit(level)), "component",
+                                      F.xxhash64("set", F.lit(level)), "set")  # other pivots in each pass
+                .select("region", "set", "n", "component", "parts", "size", "others", "first"))
+        if pivots < PIVOTS:
+            pairs, members = rows.mapInArrow(_probe_regions(percent, pivots), "a long, b long"), mixed.select("region", "set")
+        else:
+            compared = scratch.table(rows.mapInArrow(_divide_regions(percent), "region long, a long, b long"),
+                                     f"compared{level}")
+            pairs = compared.where("region is null").select("a", "b")
+            members = compared.where("region is not null").select("region", F.col("a").alias("set"))
+        found = scratch.table(_linked(pairs.distinct(), items, percent), f"links{level}")
+        pivots *= MORE
+        if not found.isEmpty():
             ends = [labels.toDF(c, f"component_{c}") for c in ("a", "b")]
             merged = components(found.join(ends[0], "a").join(ends[1], "b").select(
                 F.col("component_a").alias("a"), F.col("component_b").alias("b")), scratch, f"merged{level}")
