@@ -160,46 +160,37 @@ def _answer(group: pa.Table) -> pa.Table:
                     ["bucket", "pack", "levels"])
 
 
-def _score(buckets: int, n: int, v: int, weight: float):
-    """Log probabilities of texts: pair counts smoothed with the word's own probability."""
+def _joined(parts: list[dict], column: str, buckets: int, kind: type) -> np.ndarray:
+    """The answers of all buckets in their order, for the sorted keys of a pack."""
+    found = {r["bucket"]: r[column] for r in parts}
+    return np.frombuffer(b"".join(found[i] for i in range(buckets)), kind)
+
+
+def _score(buckets: int, segments: int, n: int, v: int, weight: float):
+    """Exact unigram scores, and log probabilities from pair counts smoothed with the word's own probability."""
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                levels = {r["bucket"]: r["levels"] for r in row["levels"]}
-                level = np.frombuffer(b"".join(levels[i] for i in range(buckets)), np.uint8)[_ngrams(row)[1]]
+            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+                numbers = np.frombuffer(row["tokens"], "<u4")
+                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+                first = np.cumsum(lengths) - lengths
+                totals = _joined(row["totals"], "totals", buckets, np.int64)
+                base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
+
+                level = _joined(row["levels"], "levels", segments, np.uint8)[_ngrams(row)[1]]
                 # the counts of a level reach from its lower end to twice that, the small ones being the most frequent
                 count = np.where(level > 0, 2.0 ** (level - 1.0) * np.where(level > 1, 1.25, 1), 0.0)
-                numbers = np.frombuffer(row["tokens"], "<u4")
                 both, single = count[:len(numbers)], count[len(numbers):]
                 alone = (single + 0.5) / (n + 0.5 * (v + 1))
-                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-                first = np.cumsum(lengths) - lengths
                 before = np.concatenate([[0], numbers[:-1]])
                 before[first] = np.searchsorted(np.frombuffer(row["words"], _U), END)
                 before = single[before]
                 logs = np.log10((np.minimum(both, before) + weight * alone[numbers]) / (before + weight))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["ids"], "<i8")), pa.array(np.add.reduceat(logs, first))],
-                    ["id", "score"])
-    return run
-
-
-def _score_words(buckets: int, n: int, v: int):
-    """Exact unigram scores from each pack's corpus counts."""
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                totals = {r["bucket"]: r["totals"] for r in row["totals"]}
-                totals = np.frombuffer(b"".join(totals.get(i, b"") for i in range(buckets)), np.int64)
-                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-                numbers = np.frombuffer(row["tokens"], "<u4")
-                first = np.cumsum(lengths) - lengths
-                logs = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.frombuffer(row["ids"], "<i8")), pa.array(~np.frombuffer(row["training"], bool)),
                      pa.array(lengths), pa.array(np.add.reduceat((totals > 0).astype(np.int64)[numbers], first)),
-                     pa.array(np.add.reduceat(logs[numbers], first))],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score"])
+                     pa.array(np.add.reduceat(base[numbers], first)), pa.array(np.add.reduceat(logs, first))],
+                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -215,7 +206,8 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
 
     Returns one row per input row: the id, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens that
     training texts have), ``train_tokens``, ``base_score`` (sum of log10 of smoothed exact unigram probabilities)
-    and ``score`` (log10 of the model's probability of the text).  Null and empty texts have the end as their only
+    and ``score`` (log10 of the model's probability of the text).  The counts that the filter gives back are rounded to
+    powers of two, so the probabilities of all words after one word add up to about one, not exactly.  Null and empty texts have the end as their only
     token.  ``id_col`` must be a unique whole number, and rows without one are left out; other columns are ignored;
     an empty table gives an empty result.
     """
@@ -233,16 +225,15 @@ def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", te
     n, v = totals.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     # a token adds at most one entry for itself and one for its pair
     segments = max(buckets, 2 * n * BITS_PER_ENTRY // 8 // max_filter_bytes + 1)
-    levels = (packs.select("pack", "lengths", "training", "tokens", "words", "counts")
-              .mapInArrow(_send_ngrams(segments), "bucket long, pack long, keys binary, counts binary")
-              .groupBy("bucket").applyInArrow(_answer, "bucket long, pack long, levels binary")
-              .groupBy("pack").agg(F.collect_list(F.struct("bucket", "levels")).alias("levels")))
-    replies = totals.groupBy("pack").agg(F.collect_list(F.struct("bucket", "totals")).alias("totals"))
-    base = (packs.select("pack", "ids", "training", "lengths", "tokens").join(replies, "pack")
-            .mapInArrow(_score_words(buckets, n, v),
-                        "id long, held_out boolean, n_tokens long, n_known long, base_score double"))
-    scores = (packs.select("pack", "ids", "lengths", "tokens", "words").join(levels, "pack")
-              .mapInArrow(_score(segments, n, v, weight), "id long, score double"))
-    return base.join(scores, "id").select(
+    levels = scratch.table(
+        packs.select("pack", "lengths", "training", "tokens", "words", "counts")
+        .mapInArrow(_send_ngrams(segments), "bucket long, pack long, keys binary, counts binary")
+        .groupBy("bucket").applyInArrow(_answer, "bucket long, pack long, levels binary"), "levels")
+    answers = [t.groupBy("pack").agg(F.collect_list(F.struct("bucket", c)).alias(c))
+               for t, c in ((totals, "totals"), (levels, "levels"))]
+    scored = (packs.drop("counts").join(answers[0], "pack").join(answers[1], "pack").drop("pack")
+              .mapInArrow(_score(buckets, segments, n, v, weight), "id long, held_out boolean, n_tokens long, "
+                                                                   "n_known long, base_score double, score double"))
+    return scored.select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens", "n_known",
         F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

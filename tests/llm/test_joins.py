@@ -39,7 +39,7 @@ def edited(text, at, word="changed"):
 @pytest.mark.parametrize("pivots", [2, 32])
 def test_jaccard_classes(table, prose, monkeypatch, pivots):
     monkeypatch.setattr(jaccard, "PIVOTS", pivots)
-    monkeypatch.setattr(jaccard, "FEW", pivots // 2)
+    monkeypatch.setattr(jaccard, "LARGE", 2)  # so that regions are divided
     base, shared = prose(1, 120), prose(2, 60)
     texts = [None, "", " \n", "one two", "One  TWO", "one two three", base, base, base.upper()]
     texts += [edited(base, [i]) for i in range(40)]  # a large group of near copies
