@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import metrics as M
+from ..schema import DATASET_ROOT
 from ..session import read_table, work_dir
 from ..sources import wire as W
+from ..sources.image_folder import accepted_paths
 from . import evaluation, training
 from .images import accepted, accepted_keys
 
@@ -52,6 +54,45 @@ def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "best_tag", "valid_accuracy", "valid_f1", "test_accuracy", "test_f1"))
 
 
+def evaluation_coverage(spark: SparkSession, tables_dir: str, todo_dir: str | None = None) -> DataFrame:
+    """How much of its split each checkpoint scored; metrics over part of a split mislead.
+
+    Images count once per ``sample_id`` and split: scored (with a prediction), failed (only rows without one) or
+    missing.  The failed and missing images of each checkpoint are written to ``todo_dir``, a new folder, so that they
+    can be scored.  Only checkpoints that lack something are paired with the images of their split.
+    """
+    listing, classes = (read_table(spark, tables_dir, t) for t in ("image_files", "class_list"))
+    stored = work_dir(spark, "coverage")
+    (accepted_paths(listing, classes, DATASET_ROOT).where("sample_id is not null").select("split", "sample_id")
+     .distinct().write.parquet(f"{stored}/images"))
+    images = spark.read.parquet(f"{stored}/images")
+    rows = M.distinct_rows(read_table(spark, tables_dir, "predictions"))
+    (rows.groupBy(*evaluation.GROUP, "sample_id")
+     .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("prediction").isNotNull()).alias("ok"))
+     .join(images.withColumn("known", F.lit(True)), ["split", "sample_id"], "left").write.parquet(f"{stored}/scored"))
+    scored = spark.read.parquet(f"{stored}/scored")
+
+    known = F.col("known").isNotNull()
+    counts = scored.groupBy(*evaluation.GROUP).agg(
+        F.count_if(known & F.col("ok")).alias("scored"), F.count_if(known & ~F.col("ok")).alias("failed"),
+        F.count_if(known & (F.col("n") > 1)).alias("repeated"), F.count_if(~known).alias("unknown"))
+    sizes = images.groupBy("split").agg(F.count(F.lit(1)).alias("images"))
+    size = F.coalesce("images", F.lit(0)).cast("bigint")
+    coverage = counts.join(sizes, "split", "left").select(
+        *evaluation.GROUP, size.alias("images"), "scored", "failed",
+        (size - F.col("scored") - F.col("failed")).alias("missing"), "repeated", "unknown")
+
+    incomplete = coverage.where("failed + missing > 0").groupBy("split").agg(
+        F.collect_list(F.struct("run_id", "ckpt_tag")).alias("checkpoints"))
+    wanted = images.join(incomplete, "split").select("split", "sample_id", F.explode("checkpoints").alias("c"))
+    (wanted.select("c.run_id", "c.ckpt_tag", "split", "sample_id")
+     .join(scored.select(*evaluation.GROUP, "sample_id", "ok"), [*evaluation.GROUP, "sample_id"], "left")
+     .where("ok is null or not ok")
+     .select(*evaluation.GROUP, "sample_id", F.when(F.col("ok").isNull(), "missing").otherwise("failed").alias("reason"))
+     .write.parquet(todo_dir or work_dir(spark, "still-to-score")))
+    return coverage
+
+
 def wire_delivery_check(spark: SparkSession, tables_dir: str, unmatched_dir: str | None = None) -> DataFrame:
     """For each training image, how often the producer delivered it (same label and pixels) and when first.
 
