@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,32 +57,35 @@ def _finder(notice: Notice):
     import regex
 
     text, seeds, k = f" {notice.words} ".encode(), _seeds(notice), notice.edits
-    fuzzy = regex.compile(rb"(?b)(?:" + regex.escape(notice.words.encode(), special_only=True) + b"){e<=%d}" % k)
+    words = regex.escape(notice.words.encode(), special_only=True)
+    fuzzy = regex.compile(rb"(?b)(?<= )(?:" + words + b"){e<=%d}(?= )" % k)
 
     def find(norm: bytes) -> list[tuple[int, int, int]]:
-        found = {}
+        found, starts = {}, []  # of places, in order
+
+        def keep(a: int, b: int, edits: int) -> None:
+            """Add a place, with its fewest edits, unless one that it overlaps is as good; exact places all count."""
+            i = j = bisect_left(starts, b)
+            while i and found[starts[i - 1]][0] > a:
+                i -= 1
+            near = [s for s in starts[i:j] if edits or found[s][1] or s == a]
+            if all(found[s][1] > edits for s in near):
+                for s in near:
+                    del found[s]
+                found[a] = b, edits
+                starts[i:j] = sorted({a, *(s for s in starts[i:j] if s in found)})
+
         for offset, seed in seeds:
             at = norm.find(seed)
             while at >= 0:
                 start = at - offset
                 if start >= 0 and norm.startswith(text, start):
-                    found[start + 1] = (start + len(text) - 1, 0)
+                    keep(start + 1, start + len(text) - 1, 0)
                 elif k:
-                    low = max(0, start - k)
-                    for m in fuzzy.finditer(norm, low, min(len(norm), start + len(text) + k)):
-                        a, b = m.span()
-                        edits = sum(m.fuzzy_counts)
-                        # a place counts once, with its fewest edits, and from word border to word border
-                        a = norm.rfind(b" ", 0, a + 1) + 1
-                        b = norm.find(b" ", b - 1) if norm[b - 1:b] != b" " else b - 1
-                        b = len(norm) if b < 0 else b
-                        near = [s for s in found if s < b and found[s][0] > a]
-                        if all(found[s][1] > edits for s in near):
-                            for s in near:
-                                del found[s]
-                            found[a] = (b, edits)
+                    for m in fuzzy.finditer(norm, max(0, start - k), min(len(norm), start + len(text) + k + 1)):
+                        keep(*m.span(), sum(m.fuzzy_counts))
                 at = norm.find(seed, at + 1)
-        return [(a, b, e) for a, (b, e) in sorted(found.items())]
+        return [(a, *found[a]) for a in starts]
 
     return find
 
@@ -92,7 +96,7 @@ def scan_notices(docs: DataFrame, notices: tuple[Notice, ...] = NAMES + WORDINGS
 
     A notice that may have k edits is cut into k + 1 parts; by the pigeonhole principle every match keeps one of
     them unchanged.  These exact parts are searched first, and only the text around a hit goes to the regex
-    library's bounded-error matching, which confirms the match and counts its edits.
+    library's bounded-error matching, which confirms the match from word border to word border and counts its edits.
 
     Returns one row per input row: the id, ``n_words`` and ``spans``, an array of (label, notice, first_word,
     last_word, edits, found) with words counted from 0.  Texts without a notice have an empty array; a null text
@@ -112,8 +116,10 @@ def scan_notices(docs: DataFrame, notices: tuple[Notice, ...] = NAMES + WORDINGS
                 n_words.append(len(words))
                 found = []
                 for notice, find in finders:
+                    at, first = 0, -1
                     for a, b, edits in find(norm):
-                        first = norm.count(b" ", 0, a) - 1
+                        first += norm.count(b" ", at, a)
+                        at = a
                         shown = norm[a:b]
                         found.append({"label": notice.label, "notice": notice.words, "first_word": first,
                                       "last_word": first + shown.count(b" "), "edits": edits,

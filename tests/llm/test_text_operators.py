@@ -30,7 +30,8 @@ def test_token_counts_equal_whole_encodings(table, prose, tokenizer_dir):
 def test_notices_are_found_exactly_and_with_edits(table, prose):
     filler = prose(4, 30)
     texts = [*ODD, f"{filler} MIT-License mit license {filler}", "limit license", "General  Public\nLicense: apache LICENSE",
-             f"{filler} Licensd under teh Apache Licence, Version 2.0", "mit licenses", prose(5, 20_000) + " mit license"]
+             f"{filler} Licensd under teh Apache Licence, Version 2.0", "mit licenses", prose(5, 20_000) + " mit license",
+             "mozilla public licenseholdersassociation", "mozila public license", "mit license " * 20_000]
     found = {r["doc_id"]: r for r in licenses.scan_notices(table(texts)).collect()}
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     names = [n.words.split() for n in licenses.NAMES]
@@ -43,6 +44,8 @@ def test_notices_are_found_exactly_and_with_edits(table, prose):
         assert sorted(s["first_word"] for s in spans if s["notice"] in exact and not s["edits"]) == want
     loose = found[len(ODD) + 3]["spans"]
     assert [(s["label"], s["first_word"]) for s in loose] == [("apache", 30)] and 0 < loose[0]["edits"] <= 4
+    assert found[len(ODD) + 6]["spans"] == []  # a longer word is not the notice
+    assert [(s["label"], s["edits"]) for s in found[len(ODD) + 7]["spans"]] == [("mpl", 1)]
 
 
 def test_toxicity_on_held_out_texts(spark, table, prose):
