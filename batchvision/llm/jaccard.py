@@ -16,7 +16,7 @@ from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
 
 _U = np.uint64
 PIVOTS = 512  # documents of a region that its others are compared with in one pass
-MORE = 16  # times as many components are pivots in each of the first passes, while fewer and fewer are left
+MORE = 64  # times as many components are pivots in each of the first passes, while fewer and fewer are left
 FIRST = 16  # regions of each set are known everywhere, so that two sets are compared in one of their regions only
 LARGE = 8  # times PIVOTS are the members of a region that is divided
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
@@ -333,11 +333,13 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
             scratch.drop(f"mixed{level - 1}")
         if mixed.isEmpty():
             break
-        first = mixed.groupBy("set").agg(F.slice(F.array_sort(F.collect_set("region")), 1, FIRST).alias("first"))
-        rows = (mixed.join(items.select("set", "n", "parts"), "set").join(first, "set").repartition("region")
+        rows = mixed.join(items.select("set", "n", "parts"), "set")
+        if pivots >= PIVOTS:
+            rows = rows.join(mixed.groupBy("set").agg(
+                F.slice(F.array_sort(F.collect_set("region")), 1, FIRST).alias("first")), "set")
+        rows = (rows.repartition("region")
                 .sortWithinPartitions("region", "last", F.xxhash64("component", F.lit(level)), "component",
-                                      F.xxhash64("set", F.lit(level)), "set")  # other pivots in each pass
-                .select("region", "set", "n", "component", "parts", "size", "others", "first"))
+                                      F.xxhash64("set", F.lit(level)), "set"))  # other pivots in each pass
         if pivots < PIVOTS:
             pairs, members = rows.mapInArrow(_probe_regions(percent, pivots), "a long, b long"), mixed.select("region", "set")
         else:
