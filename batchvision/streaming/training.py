@@ -9,7 +9,7 @@ and the result does not depend on trigger sizes or the order of arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..operators import history as H
@@ -25,13 +25,17 @@ def distinct_ticks(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_tick_key", row_key(stream)).dropDuplicates(["_tick_key"]).drop("_tick_key")
 
 
-def _partial_sums() -> dict:
-    """For each of ``SUMS`` its aggregate over ticks: nulls are left out, and NaN is only counted."""
-    sums = {"ticks": F.count(F.lit(1))}
+def _partial_sums(frame: WindowSpec | None = None) -> dict:
+    """For each of ``SUMS`` its aggregate over a group of ticks, or over the ``frame`` of each tick: nulls are left
+    out, and NaN is only counted."""
+    def over(total: Column) -> Column:
+        return total if frame is None else total.over(frame)
+
+    sums = {"ticks": over(F.count(F.lit(1)))}
     for m in H.METRICS:
         value = F.col(m)
-        sums |= {f"sum_{m}": F.coalesce(F.sum(F.when(~F.isnan(value), value)), F.lit(0.0)),
-                 f"cnt_{m}": F.count(value), f"nan_{m}": F.count(F.when(F.isnan(value), 1))}
+        sums |= {f"sum_{m}": F.coalesce(over(F.sum(F.when(~F.isnan(value), value))), F.lit(0.0)),
+                 f"cnt_{m}": over(F.count(value)), f"nan_{m}": over(F.count(F.when(F.isnan(value), 1)))}
     return sums
 
 
@@ -60,7 +64,7 @@ def stream_running_metrics(spark: SparkSession, tables_dir: str, out_dir: str |
         *HOUR, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in SUMS])
     so_far = (Window.partitionBy(*HOUR).orderBy(*[F.col(c).asc_nulls_first() for c in H.ORDER])
               .rowsBetween(Window.unboundedPreceding, 0))
-    placed = ticks.select(*HOUR, "batch_time", *[c.over(so_far).alias(name) for name, c in _partial_sums().items()])
+    placed = ticks.select(*HOUR, "batch_time", *[c.alias(name) for name, c in _partial_sums(so_far).items()])
     total = placed.join(before, HOUR).select(
         "run_id", "batch_time", *[(F.col(c) + F.col(f"before_{c}")).alias(c) for c in SUMS])
     return total.select("run_id", F.col("ticks").alias("batch_no"), "batch_time",
