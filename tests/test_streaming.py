@@ -6,12 +6,14 @@ import json
 import math
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchvision.plans import epochs, images, models, producer, transforms
 from batchvision.plans.sql import reference_sql
+from batchvision.schema import TABLE_SCHEMAS
 from batchvision.session import read_table
 from batchvision.sources import wire as W
 from batchvision.streaming import batches as SB
@@ -66,6 +68,16 @@ def test_running_metrics_ignore_arrival_order_and_trigger_size(spark, odd):
     assert_same(got, duck(odd), reference_sql()["running_metrics"], tol=1e-9)
 
 
+def test_running_means_skip_missing_values_and_keep_nan(spark, scratch):
+    at = lambda hour: datetime(2026, 1, 1, hour, tzinfo=timezone.utc)
+    log = [("r", at(1), 8, None, 1.0, 0.5, 0.5, 0.5), ("r", at(1), 9, 0.5, 2.0, 0.5, 0.5, 0.5),
+           ("r", at(2), 8, 1.0, math.nan, 0.5, 0.5, 0.5), ("r", at(3), 8, 0.0, 3.0, 0.5, 0.5, 0.5)]
+    spark.createDataFrame(log, TABLE_SCHEMAS["train_log"]).write.parquet(f"{scratch}/train_log.parquet")
+    got = sorted(ST.stream_running_metrics(spark, scratch).collect(), key=lambda r: r.batch_no)
+    assert [(r.batch_no, r.smooth_accuracy, str(r.smooth_loss)) for r in got] == [
+        (1, None, "1.0"), (2, 0.5, "1.5"), (3, 0.75, "nan"), (4, 0.5, "nan")]
+
+
 def test_dedupe_restart_and_replayed_files_add_nothing(spark, odd, scratch):
     split = _split_table(spark, odd, "predictions", 3)
     first = SE.stream_dedupe_predictions(spark, split, out_dir=scratch, max_files_per_trigger=1).count()
