@@ -268,13 +268,14 @@ def _candidates(texts: DataFrame, described: DataFrame, shingle_words: int, perc
 def _regions(items: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The regions (single shingles) in which linked sets meet, and their members.
 
-    The shingles of each set are put into one global order, those of no other set first.  Two linked sets share one
-    of their first shingles, and for the smaller one it is among even fewer.  Regions with the same members are one.
+    The shingles of each set are put into one global order, those of the fewest sets first, so that a passage that
+    many otherwise different texts hold makes no large region.  Two linked sets share one of their first shingles,
+    and for the smaller one it is among even fewer.  Regions with the same members are one.
     """
-    shared = (items.select("set", "n", "items").mapInArrow(_list_items, "shingle long, set long").repartition("shingle")
-              .sortWithinPartitions("shingle", "set").mapInArrow(_shared, "shingle long, set long"))
+    shared = (items.select("set", "n", "items").mapInArrow(_list_items, "shingle long, set long")
+              .withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1"))
     own = Window.partitionBy("set")
-    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("shingle")) - 1
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1
     members = scratch.table(
         shared.join(items.select("set", "n"), "set").withColumn("place", place)
         .where(F.col("place") <= F.col("n") * (100 - percent) / 100)

@@ -58,6 +58,18 @@ def test_jaccard_classes(table, prose, monkeypatch, pivots):
     assert jaccard.jaccard_classes(table([])).count() == 0
 
 
+def test_a_common_passage_makes_no_large_region(spark, table, prose):
+    passage = prose(2, 30)
+    texts = [edited(f"{prose(i, 60)} {passage}", at) for i in range(100, 160) for at in ([], [30])]
+    docs = table(texts).selectExpr("doc_id AS id", "text")
+    described = docs.mapInArrow(jaccard._describe(5, 80), "id long, n long, set long, least long")
+    scratch = Scratch(spark, "test")
+    items = jaccard._candidates(docs, described, 5, 80, scratch)
+    assert items.count() == len(texts)
+    regions = jaccard._regions(items, 80, scratch).groupBy("region").count().collect()
+    assert {r["count"] for r in regions} == {2}
+
+
 def test_repeats_are_cut_to_the_byte(table, prose):
     passage, other = prose(3, 40), "é" * 30 + prose(4, 20)
     texts = [None, "", "short", prose(5, 90), f"{prose(6, 20)} {passage} {prose(7, 20)}", passage, f"x{passage}y{passage}",
