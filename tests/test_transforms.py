@@ -3,10 +3,13 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from batchvision.functions import transforms as TR
-from batchvision.functions.resize import axis_weights, resize_rgb
+from batchvision.functions.features import with_features
+from batchvision.functions.resize import axis_weights, resize_images, resize_rgb
 from batchvision.plans import images, transforms
 from batchvision.schema import NORMALIZE_MEAN, NORMALIZE_STD
 
@@ -169,3 +172,27 @@ def test_centre_crop(spark, data_root, odd_images):
         t, left = (r.height - 24) // 2, (r.width - 24) // 2
         assert (out[path].height, out[path].width) == (24, 24)
         assert list(out[path].pixels) == a[t:t + 24, left:left + 24].reshape(-1).tolist()
+
+
+class OneBatch:
+    """Stands in for a table and keeps the function that runs over its batches."""
+
+    schema = T.StructType([T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
+                           T.StructField("pixels", T.ArrayType(T.IntegerType()))])
+    columns = schema.names
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+@pytest.mark.parametrize("step", [resize_images, lambda images: with_features(images, "pool_mean_8x8")])
+def test_large_batches_are_taken_in_small_parts(step):
+    pixels = np.random.default_rng(1).integers(0, 256, (600, 4 * 4 * 3)).tolist()
+    batch = pa.record_batch([pa.array([4] * 600, pa.int32()), pa.array([4] * 600, pa.int32()),
+                             pa.array(pixels, pa.list_(pa.int32()))], OneBatch.columns)
+    run = step(OneBatch())
+    parts = list(run([batch]))
+    assert [p.num_rows for p in parts] == [256, 256, 88]
+    alone = [next(run([batch.slice(i, 1)])) for i in (0, 256, 599)]
+    assert [p.column(p.num_columns - 1)[0] for p in alone] == [
+        parts[k].column(p.num_columns - 1)[i] for p, (k, i) in zip(alone, ((0, 0), (1, 0), (2, 87)))]
