@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators.sequence import sequence_within
 from ..schema import DATASET_ROOT
+from ..session import few_records
 from .images import IMAGE_COLUMNS, accepted_stream
 from .runner import StreamFolders, folders_for, run_to_end
 
@@ -77,16 +78,15 @@ class Batcher:
         """Hand over the batches from ``first`` on; each is recorded before the next, so a restart repeats none."""
         done = {r["batch"] for r in self._delivered(spark).where(F.col("batch") >= first).select("batch").collect()}
         staged = spark.read.parquet(f"{self.root}/staged")
-        names = self.record_schema.names
+        schema = T.StructType([*self.record_schema.fields, T.StructField("recorded", T.BooleanType())])
         for k in range(first, upto):
             if k in done:
                 continue
             rec = self.callback(k, staged.where(F.col("batch_id") == F.lit(k)).drop("trigger"))
             rec = rec.asDict() if isinstance(rec, Row) else rec
-            rows = [] if rec is None else [tuple(rec.get(f) for f in names)]
-            (spark.createDataFrame(rows, self.record_schema).withColumn("recorded", F.lit(True))
-             .unionByName(spark.createDataFrame([(False,)], "recorded boolean"), allowMissingColumns=True)
-             .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/delivered/batch={k}"))
+            record = {"recorded": False} if rec is None else {**rec, "recorded": True}
+            (few_records(spark, [record], schema).coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.root}/delivered/batch={k}"))
 
     def _delivered(self, spark: SparkSession) -> DataFrame:
         try:
@@ -97,7 +97,7 @@ class Batcher:
                                                            T.StructField("batch", T.IntegerType())]))
 
     def _record(self, spark: SparkSession, step: int, next_seq: int, delivered: int) -> None:
-        (spark.createDataFrame([(next_seq, delivered)], PROGRESS_SCHEMA)
+        (few_records(spark, [{"next_seq": next_seq, "delivered": delivered}], PROGRESS_SCHEMA)
          .write.mode("overwrite").parquet(f"{self.root}/progress/step={step}"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

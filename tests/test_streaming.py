@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from batchvision.plans import epochs, images, models, producer, transforms
 from batchvision.plans.sql import reference_sql
 from batchvision.schema import TABLE_SCHEMAS
-from batchvision.session import read_table
+from batchvision.session import few_records, read_table
 from batchvision.sources import wire as W
 from batchvision.streaming import batches as SB
 from batchvision.streaming import evaluation as SE
@@ -68,6 +68,14 @@ def test_running_metrics_ignore_arrival_order_and_trigger_size(spark, odd):
     assert_same(got, duck(odd), reference_sql()["running_metrics"], tol=1e-9)
 
 
+def test_few_records_need_no_python_worker(spark, capsys):
+    table = few_records(spark, [{"n": 3, "batch_id": 1, "first_seq": 0}, {"batch_id": 2}], SB.RECORD_SCHEMA)
+    assert table.schema == SB.RECORD_SCHEMA and [tuple(r) for r in table.collect()] == [(1, 3, 0, None), (2, None, None, None)]
+    table.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+    assert few_records(spark, [], SB.RECORD_SCHEMA).count() == 0
+
+
 def test_running_means_skip_missing_values_and_keep_nan(spark, scratch):
     at = lambda hour: datetime(2026, 1, 1, hour, tzinfo=timezone.utc)
     log = [("r", at(1), 8, None, 1.0, 0.5, 0.5, 0.5), ("r", at(1), 9, 0.5, 2.0, 0.5, 0.5, 0.5),
