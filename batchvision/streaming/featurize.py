@@ -52,9 +52,9 @@ def stream_featurize(spark: SparkSession, tables_dir: str, out_dir: str | None =
         named = IF.classify_paths(files, classes, root).where(F.col("reason").isNull() & (F.col("split") == split))
         named = named.select("path", "label", "sample_id", "content").join(usable, "sample_id", "left")
         known = IF.decodable(named.where("cached is not null"))
-        new = IF.decode_images(named.where("cached is null").drop("cached")).where("pixels is not null")
+        new = named.where("cached is null").drop("cached")
         rows = known.select("path", "label", "sample_id", F.col("cached").alias("features"), F.lit(False).alias(
-            "computed")).unionByName(FX.with_features(new, feature_head).withColumn("computed", F.lit(True)))
+            "computed")).unionByName(FX.file_features(new, feature_head).withColumn("computed", F.lit(True)))
         rows.write.mode("overwrite").parquet(f"{base}/rows/trigger={batch_id}")
 
     stream = table_stream(spark, tables_dir, "image_files", max_files_per_trigger)
