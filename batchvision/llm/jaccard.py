@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import shuffle_partitions
 from .common import Scratch, byte_slices, utf8
 from .graph import components
 from .hashing import BYTE_CODES, Substrings, mix, shingles, word_bounds
@@ -21,7 +22,8 @@ FIRST = 16  # regions of each set are known everywhere, so that two sets are com
 LARGE = 8  # times PIVOTS are the members of a region that is divided
 PARTS = 128  # of the shingles, by hash, whose sizes bound the difference of two sets from below
 SAMPLED = 5 / 16  # of all shingles, by hash, are counted first; more than the share that may differ
-CELLS = 1 << 21  # of the table that tells which sets may have partners
+CELLS = 1 << 21  # of the table that tells which documents' sets may have partners
+ROWS = 1 << 21  # that the array code of one task sorts at a time
 
 # Words are everything between ASCII white space; A-Z count as a-z.
 _IN_WORD = np.array([b not in (32, *range(9, 14)) for b in range(256)])
@@ -48,59 +50,77 @@ def _sampled(shingles_: np.ndarray) -> np.ndarray:
     return shingles_ % _U(1 << 16) < _U(int(SAMPLED * (1 << 16)))
 
 
-def _describe(size: int, percent: int):
-    """Per text its set's key and size, and how many of its sampled shingles must be shared if it has a partner."""
+def _describe(size: int, percent: int, sample: bool = False):
+    """Per text its set's key and size, and how many of its sampled shingles must be shared if it has a partner.
+
+    With ``sample``, the first text of each distinct set of a task also has the sampled shingles.
+    """
     def run(batches):
+        seen = {0}
         for batch in byte_slices(batches, "text"):
             sets, n, keys = _sets(batch, size)
-            sampled = np.array([np.count_nonzero(_sampled(s)) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(keys), pa.array(sampled - n * (100 - percent) // 100)],
-                ["id", "n", "set", "least"])
+            found = [s[_sampled(s)] for s in sets]
+            sampled = np.array([*map(len, found)], np.int64)
+            columns = {"id": batch.column("id"), "n": pa.array(n), "set": pa.array(keys),
+                       "least": pa.array(sampled - n * (100 - percent) // 100)}
+            if sample:
+                columns["items"] = pa.array([s.tobytes() if k not in seen and not seen.add(k) else None
+                                             for s, k in zip(found, keys.tolist())], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
-def _sample(size: int):
-    """The sampled shingles of each distinct set of a task."""
-    def run(batches):
-        seen = set()
-        for batch in byte_slices(batches, "text"):
-            sets, n, keys = _sets(batch, size)
-            take = [i for i in np.flatnonzero(n) if keys[i] not in seen and not seen.add(keys[i])]
-            if take:
-                found = [sets[i][_sampled(sets[i])] for i in take]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(keys[take], [*map(len, found)]))],
-                    ["shingle", "set"])
-    return run
+def _describe_and_sample(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    return texts.mapInArrow(_describe(size, percent, sample=True), T.StructType([
+        texts.schema["id"], *(T.StructField(c, T.LongType()) for c in ("n", "set", "least")),
+        T.StructField("items", T.BinaryType())]))
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the runs of equal values."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return starts, np.diff(np.append(starts, len(values)))
 
 
 def _shared(batches):
-    """Of rows sorted by shingle and set, each row once whose shingle is in other sets too."""
-    held, follows = np.zeros((2, 0), np.int64), False
+    """Each row (shingle, set) whose shingle is in other sets too.
+
+    Rows are sorted up to ``ROWS`` at a time.  Of each shingle only one row is held, with a mark if it has been given
+    out, so that a shingle may be in any number of sets.  A set that comes again much later may be given out again.
+    """
+    held, new, waiting = np.zeros((3, 0), np.int64), [], 0
     for batch in chain(batches, [None]):
-        rows = held
         if batch is not None:
-            rows = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("shingle", "set")])], 1)
-        if not rows.size:
+            new.append(np.stack([batch.column("shingle").to_numpy(), batch.column("set").to_numpy(),
+                                 np.zeros(batch.num_rows, np.int64)]))
+            waiting += batch.num_rows
+        if not waiting or batch is not None and waiting < ROWS:
             continue
-        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]
-        next_ = rows[0, 1:] == rows[0, :-1]
-        before, after = np.append(follows, next_), np.append(next_, False)
-        end = rows.shape[1] - (batch is not None)  # the last row waits for the one after it
-        found = rows[:, :end][:, (before | after)[:end]]
-        held, follows = rows[:, -1:], before[-1]
+        rows, new, waiting = np.concatenate([held, *new], 1), [], 0
+        order = np.argsort(rows[0])
+        starts, times = _runs(rows[0, order])
+        alone = rows[:, order[starts[times == 1]]]
+        rows = rows[:, order[np.repeat(times > 1, times)]]
+        rows = rows[:, np.lexsort((-rows[2], rows[1], rows[0]))]
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(0))[:rows.shape[1]]]
+        starts, sets = _runs(rows[0])
+        several = sets > 1
+        several |= rows[2, starts] > 0  # a marked row that only came again
+        found = rows[:2, np.repeat(several, sets) & (rows[2] == 0)]
+        rows = rows[:, starts]
+        rows[2] = several
+        held = np.concatenate([alone, rows], 1)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["shingle", "set"])
 
 
 def _bring(size: int, needed: np.ndarray):
-    """The shingles of the sets that may be needed, once per task."""
+    """The shingles of the sets of the documents that may be needed, once per task."""
     def run(batches):
         seen = set()
-        for batch in byte_slices(batches, "text"):
+        wanted = (batch.filter(pa.array(needed[batch.column("cell").to_numpy()])) for batch in batches)
+        for batch in byte_slices(wanted, "text"):
             sets, n, keys = _sets(batch, size)
-            take = [i for i in np.flatnonzero(needed[keys.view(_U) % _U(CELLS)] & (n > 0))
-                    if keys[i] not in seen and not seen.add(keys[i])]
+            take = [i for i in np.flatnonzero(n) if keys[i] not in seen and not seen.add(keys[i])]
             if take:
                 parts = [np.minimum(np.bincount((sets[i] >> _U(57)).astype(np.int64), minlength=PARTS), 65535)
                          .astype("<u2").tobytes() for i in take]
@@ -114,9 +134,10 @@ def _list_items(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
+            items = part.column("items").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(b"".join(part.column("items").to_pylist()), np.int64)),
-                 pa.array(np.repeat(part.column("set").to_numpy(), part.column("n").to_numpy()))], ["shingle", "set"])
+                [pa.array(np.frombuffer(b"".join(items), np.int64)),
+                 pa.array(np.repeat(part.column("set").to_numpy(), [len(i) // 8 for i in items]))], ["shingle", "set"])
 
 
 def _overlap(batches):
@@ -248,17 +269,25 @@ def _candidates(texts: DataFrame, described: DataFrame, shingle_words: int, perc
     """The sets that may have a partner, with their shingles and parts.
 
     A set can hold only a few shingles that a linked set lacks.  If more of its sampled shingles are in no other set,
-    it is alone.
+    it is alone.  Only the texts of the others are read again, one for each set.  All are if ``described`` comes without
+    the sampled shingles.
     """
-    shared = (texts.mapInArrow(_sample(shingle_words), "shingle long, set long").repartition("shingle")
-              .sortWithinPartitions("shingle", "set").mapInArrow(_shared, "shingle long, set long")
-              .groupBy("set").agg(F.count("*").alias("shared")))
-    least = described.where("n > 0").select("set", "least").distinct()
-    wanted = scratch.table(least.join(shared, "set", "left").where("coalesce(shared, 0) >= least").select("set"), "wanted")
-    cells = wanted.select(F.col("set").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).distinct().toPandas()
+    sampled = described if "items" in described.columns else _describe_and_sample(texts, shingle_words, percent)
+    sampled = sampled.where("items is not null")
+    size = sampled.agg(F.sum(F.octet_length("items"))).first()[0] or 0
+    parts = size // 8 // ROWS
+    many = [parts] if parts > shuffle_partitions(texts.sparkSession) else []
+    shared = (sampled.select("set", "items").mapInArrow(_list_items, "shingle long, set long").repartition(*many, "shingle")
+              .mapInArrow(_shared, "shingle long, set long").groupBy("set").agg(F.count("*").alias("shared")))
+    least = described.where("n > 0").groupBy("set").agg(F.first("least").alias("least"), F.min("id").alias("id"))
+    wanted = scratch.table(least.join(shared, "set", "left").where("coalesce(shared, 0) >= least").select("set", "id"),
+                           "wanted")
+    cell = F.xxhash64("id").bitwiseAND(F.lit(CELLS - 1)).alias("cell")
+    cells = wanted.select(cell).distinct().toPandas()
     needed = np.zeros(CELLS, bool)  # at most CELLS cells
     needed[cells["cell"].to_numpy(np.int64)] = True
-    brought = texts.mapInArrow(_bring(shingle_words, needed), "set long, n long, parts binary, items binary")
+    brought = texts.select("text", cell).mapInArrow(_bring(shingle_words, needed),
+                                                    "set long, n long, parts binary, items binary")
     items = scratch.table(brought.join(wanted, "set", "semi").groupBy("set").agg(
         *[F.first(c).alias(c) for c in ("n", "parts", "items")]), "items")
     scratch.drop("wanted")
@@ -272,7 +301,7 @@ def _regions(items: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     many otherwise different texts hold makes no large region.  Two linked sets share one of their first shingles,
     and for the smaller one it is among even fewer.  Regions with the same members are one.
     """
-    shared = (items.select("set", "n", "items").mapInArrow(_list_items, "shingle long, set long")
+    shared = (items.select("set", "items").mapInArrow(_list_items, "shingle long, set long")
               .withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1"))
     own = Window.partitionBy("set")
     place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1
@@ -320,10 +349,10 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    described = scratch.table(texts.mapInArrow(_describe(shingle_words, percent), T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType),
-        *(T.StructField(c, T.LongType()) for c in ("n", "set", "least"))])), "sets")
-    items = _candidates(texts, described, shingle_words, percent, scratch)
+    sampled = scratch.table(_describe_and_sample(texts, shingle_words, percent), "sampled")
+    items = _candidates(texts, sampled, shingle_words, percent, scratch)
+    described = scratch.table(sampled.select("id", "n", "set"), "sets")
+    scratch.drop("sampled")
     members = _regions(items, percent, scratch)
     labels = items.select("set", F.col("set").alias("component"))
     level, pivots = 0, 1

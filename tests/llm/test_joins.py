@@ -185,3 +185,14 @@ def test_missed_pairs_count_as_much_as_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_search", lambda *a: search(*a).where("a < 400 and b < 400"))
     with pytest.raises(RuntimeError, match="recall"):
         neighbours.near_duplicates(frame)
+
+
+@pytest.mark.parametrize("rows", [1, 50, 10_000])
+def test_shared_shingles_are_found_in_small_parts(monkeypatch, rows):
+    monkeypatch.setattr(jaccard, "ROWS", rows)
+    shingles, sets = np.random.default_rng(3).integers(0, (300, 40), (500, 2)).T
+    batches = [pa.record_batch([pa.array(shingles[i:i + 20]), pa.array(sets[i:i + 20])], ["shingle", "set"])
+               for i in range(0, 500, 20)]
+    found = {(r["shingle"], r["set"]) for b in jaccard._shared(batches) for r in b.to_pylist()}
+    pairs = set(zip(shingles.tolist(), sets.tolist()))
+    assert found == {(a, b) for a, b in pairs if any((a, c) in pairs for c in range(40) if c != b)}
